@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyrisk.functions.risk import DEFAULT_MODEL, RiskModel
 from skyrisk.functions.time import DEFAULT_AS_OF, instant, instant_lit
-from skyrisk.operators import approx, dedup, forecasts, places, quality, reports, tasks
+from skyrisk.operators import approx, dedup, forecasts, places, quality, reports, synthetic, tasks
 from skyrisk.operators.scoring import score_tasks, with_risk
 from skyrisk.operators.forecasts import attach_forecasts as _attach_forecasts
 from skyrisk.operators.joins import left_join_spread
@@ -312,3 +312,28 @@ def approx_distinct_tasks_by_location(spark: SparkSession, root: str) -> DataFra
 
 def approx_budget_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_budget_quantiles(Inputs(spark, root).tasks)
+
+
+# -- test input for the deduplication and orphan paths --------------------------------------
+
+
+def inject_duplicate_versions(spark: SparkSession, root: str, every: int = 37, shift_minutes: int = 90) -> DataFrame:
+    return synthetic.inject_duplicate_versions(Inputs(spark, root).tasks, every, shift_minutes)
+
+
+def inject_orphan_locations(spark: SparkSession, root: str, every: int = 53, missing_id: str = "LOC_MISSING") -> DataFrame:
+    return synthetic.inject_orphan_locations(Inputs(spark, root).tasks, every, missing_id)
+
+
+# Generated tasks per location row when no size is given: about the ratio of the
+# marketplace's task rows to its locations.
+TASKS_PER_LOCATION = 150
+
+
+def generate_load_test_tasks(
+    spark: SparkSession, root: str, n: int | None = None, as_of=DEFAULT_AS_OF, seed: int = 42
+) -> DataFrame:
+    """Synthetic raw tasks over the folder's locations; by default 150 per location row."""
+    locations = Inputs(spark, root).raw_locations
+    size = n if n is not None else TASKS_PER_LOCATION * locations.count()
+    return synthetic.generate_load_test_tasks(spark, size, locations, as_of, seed)

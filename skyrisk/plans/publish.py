@@ -18,10 +18,12 @@ from skyrisk.functions.zones import iana_zone_names
 from skyrisk.operators import forecasts, quality
 from skyrisk.operators.dedup import TASK_VERSION_ORDER
 from skyrisk.operators.reports import preview
+from skyrisk.operators.tasks import upcoming_tasks
 from skyrisk.plans.inputs import Inputs
 from skyrisk.plans.jobs import build_mart, quality_checks
 from skyrisk.schemas import FORECAST_COLUMNS, LOCATION_COLUMNS, TASK_COLUMNS
 from skyrisk.sources import tables
+from skyrisk.sources.forecast_service import fetch_forecasts, land_responses
 from skyrisk.sources.tables import materialize, output_path, replace_table, write_partitions
 
 FORECAST_TABLE = "forecast_daily"
@@ -237,3 +239,12 @@ def daily_risk_run(
     report = quality_report(spark, root, as_of, report_path)
     steps = [("load_forecasts", summary.count()), ("task_risk_mart", mart.count()), ("quality_report", report.count())]
     return spark.createDataFrame(steps, "step string, rows bigint")
+
+
+def fetch_and_land(
+    spark: SparkSession, root: str, transport, target: str, as_of=DEFAULT_AS_OF, backoff_s: float = 1.0
+) -> DataFrame:
+    """Request a forecast for every location with upcoming work and store the responses once."""
+    i = Inputs(spark, root)
+    requests = forecasts.forecast_requests(i.locations, upcoming_tasks(i.tasks, as_of), as_of)
+    return land_responses(fetch_forecasts(requests, transport, backoff_s=backoff_s), target)
