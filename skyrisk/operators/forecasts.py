@@ -42,6 +42,17 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.select(*RESPONSE_COLUMNS).dropDuplicates(["response_id"])
 
 
+def evaluate_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Adds ``expr`` as column ``name``, computed exactly once per row.
+
+    The optimizer pushes filters below projections and inlines the projected expression
+    into every reference; for an expensive expression such as parsing a JSON body that
+    means one evaluation per reference. A column produced by a generator is not inlined:
+    filters on it stop above the generator. The singleton ``explode`` keeps every row.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def _json_number(element: Column) -> Column:
     kind = F.schema_of_variant(element)
     return F.when(kind.isin(_NUMERIC_KINDS) | kind.startswith("DECIMAL"), F.try_variant_get(element, "$", "double"))
@@ -56,23 +67,22 @@ def classify_responses(responses: DataFrame, locations: DataFrame) -> DataFrame:
 
     ``locations`` is ``stg_locations`` output; its cleaned zone is the one a good body
     must report. Columns: the response columns except body, ``location_timezone``,
-    ``body_timezone``, ``is_json_object``, ``reason`` and the arrays ``forecast_date``
-    plus one per weather column.
+    ``body_timezone``, ``is_json_object``, ``reason`` and, for good responses only,
+    ``n_days`` and ``daily``, the zipped daily arrays of JSON values.
     """
     zones = locations.select("location_id", F.col("timezone").alias("location_timezone"))
     r = distinct_responses(responses).join(zones, "location_id", "left")
-    r = r.withColumn("_doc", F.try_parse_json(F.col("body")))
+    r = evaluate_once(r, "_doc", F.try_parse_json(F.col("body")))
     is_object = F.coalesce(F.col("body").rlike(r"^[ \t\r\n]*\{") & F.col("_doc").isNotNull(), F.lit(False))
     tz_node = F.try_variant_get(F.col("_doc"), "$.timezone", "variant")
     body_tz = F.when(F.schema_of_variant(tz_node) == F.lit("STRING"), F.try_variant_get(tz_node, "$", "string"))
-    r = r.withColumns(
-        {
-            "is_json_object": is_object,
-            "body_timezone": F.when(is_object, body_tz),
-            "_time": _daily_array(WIRE_TIME),
-            **{f"_{c}": _daily_array(w) for c, w in WIRE_FIELDS.items()},
-        }
+    parts = F.struct(
+        is_object.alias("is_json_object"),
+        F.when(is_object, body_tz).alias("body_timezone"),
+        _daily_array(WIRE_TIME).alias("_time"),
+        *[_daily_array(w).alias(f"_{c}") for c, w in WIRE_FIELDS.items()],
     )
+    r = evaluate_once(r, "_parts", parts).select("*", "_parts.*").drop("_parts")
     n_days = F.size(F.col("_time"))
     ragged = F.lit(False)
     for c in WIRE_FIELDS:
@@ -91,28 +101,34 @@ def classify_responses(responses: DataFrame, locations: DataFrame) -> DataFrame:
             F.lit("wrong_timezone"),
         )
     )
-    good = reason.isNull()
-    typed = {
-        "forecast_date": F.when(good, F.transform(F.col("_time"), lambda e: F.try_variant_get(e, "$", "date"))),
-        **{c: F.when(good, F.transform(F.col(f"_{c}"), _json_number)) for c in WIRE_FIELDS},
-    }
+    good = F.col("reason").isNull()
+    days = F.arrays_zip(
+        F.col("_time").alias("time"), *[F.col(f"_{c}").alias(c) for c in WIRE_FIELDS]
+    )
     return (
         r.withColumn("reason", reason)
-        .withColumns(typed)
+        .withColumns({"n_days": F.when(good, n_days), "daily": F.when(good, days)})
         .drop("_doc", "_time", "body", *[f"_{c}" for c in WIRE_FIELDS])
     )
 
 
 def parse_forecasts(classified: DataFrame) -> DataFrame:
-    """One typed row per good response and array index (see ``classify_responses``)."""
-    good = classified.filter(F.col("reason").isNull())
-    return good.select(
+    """One typed row per good response and array index (see ``classify_responses``).
+
+    Elements are typed after the explode, as plain expressions: a JSON number becomes a
+    double, anything else (null, string, boolean) NULL; a time that is not a date is NULL.
+    """
+    days = classified.select(
+        "response_id", "location_id", "fetched_at", F.inline(F.col("daily"))
+    )
+    return days.select(
         "response_id",
         "location_id",
         "fetched_at",
         utc_date("fetched_at").alias("fetch_date"),
-        F.inline(F.arrays_zip("forecast_date", *WEATHER_COLUMNS)),
-    ).select(*FORECAST_COLUMNS)
+        F.try_variant_get(F.col("time"), "$", "date").alias("forecast_date"),
+        *[_json_number(F.col(c)).alias(c) for c in WIRE_FIELDS],
+    )
 
 
 def rejected_responses(classified: DataFrame) -> DataFrame:

@@ -127,7 +127,7 @@ def store_forecasts(classified: DataFrame, forecast_path: str, rejected_path: st
         F.count(F.lit(1)).alias("responses"),
         F.count_if(F.col("reason").isNull()).alias("good"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-        F.sum(F.when(F.col("reason").isNull(), F.size("forecast_date")).otherwise(0)).cast("bigint").alias("forecast_rows"),
+        F.coalesce(F.sum("n_days"), F.lit(0)).cast("bigint").alias("forecast_rows"),
     )
     return per_day
 
