@@ -19,7 +19,6 @@ MICROS_PER_DAY = 86_400_000_000
 
 DEFAULT_AS_OF = "2026-10-24 06:00:00"
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def instant(value: str | datetime) -> datetime:
@@ -70,7 +69,7 @@ def utc_hour(ts: Column | str) -> Column:
 def utc_wall_clock(ts: Column | str) -> Column:
     """``timestamp_ntz`` holding the UTC wall-clock time of a ``timestamp`` column."""
     micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
-    return F.timestamp_add("MICROSECOND", micros, _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def local_date(ts: Column | str, tz: Column | str) -> Column:
