@@ -64,9 +64,13 @@ def refresh_risk_stream(
     if not _mart_exists(spark, mart_path):
         history = read_store(spark, history_path, HISTORY_SCHEMA).select(*FORECAST_COLUMNS)
         initial = score_tasks(tasks, locations, latest_forecasts(history, as_of), as_of, model)
-        initial.withColumn("location_bucket", location_bucket(F.col("location_id"), buckets)).write.mode(
-            "overwrite"
-        ).partitionBy("location_bucket").parquet(mart_path)
+        (
+            initial.withColumn("location_bucket", location_bucket(F.col("location_id"), buckets))
+            .repartition("location_bucket")
+            .write.mode("overwrite")
+            .partitionBy("location_bucket")
+            .parquet(mart_path)
+        )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         new = land_forecast_batch(spark, batch, batch_id, locations, history_path, quarantine_path)
@@ -83,7 +87,9 @@ def refresh_risk_stream(
             .join(touched, "location_bucket", "left_semi")
             .join(affected, "location_id", "left_anti")
         )
-        write_partitions(materialize(kept.unionByName(rescored)), mart_path, ["location_bucket"])
+        # One task per bucket: each touched bucket is rewritten as one file, not one per task.
+        merged = kept.unionByName(rescored).repartition("location_bucket")
+        write_partitions(materialize(merged), mart_path, ["location_bucket"])
 
     writer = stream_landing(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(per_batch)
     _run(writer, checkpoint)
