@@ -66,7 +66,7 @@ def refresh_risk_stream(
         initial = score_tasks(tasks, locations, latest_forecasts(history, as_of), as_of, model)
         (
             initial.withColumn("location_bucket", location_bucket(F.col("location_id"), buckets))
-            .repartition("location_bucket")
+            .hint("rebalance", "location_bucket")
             .write.mode("overwrite")
             .partitionBy("location_bucket")
             .parquet(mart_path)
@@ -87,8 +87,9 @@ def refresh_risk_stream(
             .join(touched, "location_bucket", "left_semi")
             .join(affected, "location_id", "left_anti")
         )
-        # One task per bucket: each touched bucket is rewritten as one file, not one per task.
-        merged = kept.unionByName(rescored).repartition("location_bucket")
+        # Cluster rows by bucket so a touched bucket is rewritten as few files, not one per
+        # task; rebalance (unlike repartition) lets AQE split a bucket a hot location bloats.
+        merged = kept.unionByName(rescored).hint("rebalance", "location_bucket")
         write_partitions(materialize(merged), mart_path, ["location_bucket"])
 
     writer = stream_landing(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(per_batch)
