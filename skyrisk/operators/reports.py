@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyrisk.functions.risk import DEFAULT_MODEL, STATUS_NO_FORECAST, STATUS_NOT_UPCOMING, STATUS_SCORED, RiskModel
-from skyrisk.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, instant_lit, utc_date, whole_units_between
+from skyrisk.functions.time import (
+    MICROS_PER_DAY,
+    MICROS_PER_HOUR,
+    MICROS_PER_MINUTE,
+    instant_lit,
+    local_date,
+    utc_date,
+    whole_units_between,
+)
 from skyrisk.operators.dedup import TASK_VERSION_ORDER, latest_per_key
 from skyrisk.operators.tasks import is_upcoming
 
@@ -50,6 +58,78 @@ def risk_by_location_day(mart: DataFrame) -> DataFrame:
     )
 
 
+def risk_by_lead_time(mart: DataFrame, as_of) -> DataFrame:
+    """Upcoming tasks per whole days from the as-of instant to the work, by risk label.
+
+    Shows how far ahead the mart warns about weather trouble: work beyond the forecast
+    horizon can only be ``no_forecast``.
+    """
+    high = F.col("weather_risk_label") == "high"
+    lead = whole_units_between(instant_lit(as_of), F.col("scheduled_at"), MICROS_PER_DAY)
+    return (
+        _upcoming_rows(mart)
+        .groupBy(lead.alias("lead_days"))
+        .agg(
+            F.count(F.lit(1)).alias("upcoming"),
+            F.count_if(F.col("risk_status") == STATUS_SCORED).alias("scored"),
+            *_label_counts(),
+            F.sum(F.when(high, _money(F.col("budget")))).alias("_budget_high"),
+        )
+        .withColumn("budget_high", F.coalesce(F.col("_budget_high"), F.lit(0)).cast("decimal(18,2)"))
+        .drop("_budget_high")
+    )
+
+
+# Local days in a location outlook, starting with the as-of instant's local date.
+OUTLOOK_DAYS = 14
+
+
+def location_risk_outlook(locations: DataFrame, hazard: DataFrame, mart: DataFrame, as_of, days: int = OUTLOOK_DAYS) -> DataFrame:
+    """Per location with a valid zone, its next ``days`` local days with the day hazard
+    and the number and budget of upcoming outdoor tasks on each.
+
+    The calendar is generated per location row on the executors (``days`` rows each),
+    and the hazard and the outdoor-work aggregate are both keyed on (location, local
+    date), so all three sides join on the same partitioning. A day with no forecast
+    keeps a NULL hazard; a day with no outdoor work counts zero.
+    """
+    zoned = locations.filter(F.col("timezone").isNotNull()).select("location_id", "city", "country", "timezone")
+    start = local_date(instant_lit(as_of), F.col("timezone"))
+    calendar = zoned.select(
+        "*", F.posexplode(F.sequence(start, F.date_add(start, days - 1))).alias("day_offset", "outlook_date")
+    )
+    day_hazard = hazard.select(
+        "location_id", F.col("forecast_date").alias("outlook_date"), "rain_points", "wind_points", "heat_points",
+        "cold_points", "hazard",
+    )
+    outdoor = (
+        _upcoming_rows(mart)
+        .filter((F.col("exposure") == "outdoor") & F.col("scheduled_local_date").isNotNull())
+        .groupBy("location_id", F.col("scheduled_local_date").alias("outlook_date"))
+        .agg(F.count(F.lit(1)).alias("_tasks"), F.sum(_money(F.col("budget"))).alias("_budget"))
+    )
+    keys = ["location_id", "outlook_date"]
+    return (
+        calendar.join(day_hazard, keys, "left")
+        .join(outdoor, keys, "left")
+        .select(
+            "location_id",
+            "city",
+            "country",
+            "timezone",
+            F.col("day_offset").cast("int").alias("day_offset"),
+            "outlook_date",
+            "rain_points",
+            "wind_points",
+            "heat_points",
+            "cold_points",
+            "hazard",
+            F.coalesce(F.col("_tasks"), F.lit(0)).alias("outdoor_tasks"),
+            F.coalesce(F.col("_budget"), F.lit(0)).cast("decimal(18,2)").alias("outdoor_budget"),
+        )
+    )
+
+
 def country_daily_risk(mart: DataFrame) -> DataFrame:
     return (
         _upcoming_rows(mart)
@@ -372,3 +452,19 @@ def duplicate_task_versions(ranked_versions: DataFrame) -> DataFrame:
         (F.col("version_rank") == 1).alias("kept"),
         (~F.col("state").eqNullSafe(F.col("_kept_state"))).alias("state_changed"),
     )
+
+
+def forecast_stability_by_lead(revisions: DataFrame) -> DataFrame:
+    """Mean absolute change of each forecast variable between successive fetches, per
+    days between the fetch (UTC date) and the forecast day.
+
+    ``revisions`` is ``forecast_revisions`` output. Large changes at long leads say how
+    little a far-out score should be trusted.
+    """
+    return revisions.groupBy("lead_days").agg(
+        F.count(F.lit(1)).alias("revisions"),
+        F.avg(F.abs("precipitation_change")).alias("mean_abs_precipitation_change"),
+        F.avg(F.abs("wind_change")).alias("mean_abs_wind_change"),
+        F.avg(F.abs("temp_max_change")).alias("mean_abs_temp_max_change"),
+        F.avg(F.abs("temp_min_change")).alias("mean_abs_temp_min_change"),
+    )

@@ -206,6 +206,25 @@ RISK_BY_LOCATION_DAY_SQL = _MART + (
     f"{_LABEL_COUNTS}, CAST(coalesce(sum(CAST(budget AS DECIMAL(18,2))) FILTER (WHERE weather_risk_label = 'high'), 0) "
     "AS DECIMAL(18,2)) AS budget_high FROM mart WHERE risk_status <> 'not_upcoming' GROUP BY ALL"
 )
+RISK_BY_LEAD_TIME_SQL = _MART + (
+    f"SELECT CAST((epoch_us(scheduled_at) - epoch_us({AS_OF})) // 86400000000 AS BIGINT) AS lead_days, count(*) AS upcoming, "
+    f"count(*) FILTER (WHERE risk_status = 'scored') AS scored, {_LABEL_COUNTS}, "
+    "CAST(coalesce(sum(CAST(budget AS DECIMAL(18,2))) FILTER (WHERE weather_risk_label = 'high'), 0) AS DECIMAL(18,2)) "
+    "AS budget_high FROM mart WHERE risk_status <> 'not_upcoming' GROUP BY 1"
+)
+LOCATION_RISK_OUTLOOK_SQL = _MART + (
+    "SELECT c.location_id, c.city, c.country, c.timezone, CAST(c.day_offset AS INTEGER) AS day_offset, c.outlook_date, "
+    "h.rain_points, h.wind_points, h.heat_points, h.cold_points, h.hazard, coalesce(w.tasks, 0) AS outdoor_tasks, "
+    "CAST(coalesce(w.budget, 0) AS DECIMAL(18,2)) AS outdoor_budget FROM ("
+    "SELECT location_id, city, country, timezone, day_offset, "
+    f"CAST(CAST(timezone(timezone, {AS_OF}) AS DATE) + CAST(day_offset AS INTEGER) AS DATE) AS outlook_date FROM ("
+    "SELECT location_id, city, country, timezone, unnest(range(14)) AS day_offset FROM stg_locations "
+    "WHERE timezone IS NOT NULL)) c "
+    "LEFT JOIN hazard h ON h.location_id = c.location_id AND h.forecast_date = c.outlook_date "
+    "LEFT JOIN (SELECT location_id, scheduled_local_date, count(*) AS tasks, sum(CAST(budget AS DECIMAL(18,2))) AS budget "
+    "FROM mart WHERE risk_status <> 'not_upcoming' AND exposure = 'outdoor' AND scheduled_local_date IS NOT NULL "
+    "GROUP BY ALL) w ON w.location_id = c.location_id AND w.scheduled_local_date = c.outlook_date"
+)
 COUNTRY_DAILY_RISK_SQL = _MART + (
     f"SELECT country, scheduled_local_date, count(*) AS upcoming, count(DISTINCT location_id) AS locations, {_LABEL_COUNTS} "
     "FROM mart WHERE risk_status <> 'not_upcoming' GROUP BY ALL"
@@ -288,7 +307,7 @@ LATE_LANDED_RESPONSES_SQL = (
     "AND o.landed_at < r.landed_at) AS overtaken FROM resp r "
     "WHERE epoch_us(r.landed_at) - epoch_us(r.fetched_at) > CAST(3600000000 AS BIGINT)"
 )
-FORECAST_REVISIONS_SQL = _BASE + (
+_REVISIONS = (
     "SELECT * FROM (SELECT location_id, forecast_date, fetched_at, "
     "lag(fetched_at) OVER w AS previous_fetched_at, "
     "CAST(forecast_date - CAST(timezone('UTC', fetched_at) AS DATE) AS INTEGER) AS lead_days, "
@@ -301,6 +320,13 @@ FORECAST_REVISIONS_SQL = _BASE + (
     "WINDOW w AS (PARTITION BY location_id, forecast_date ORDER BY fetched_at)) WHERE previous_fetched_at IS NOT NULL"
 )
 
+FORECAST_REVISIONS_SQL = _BASE + _REVISIONS
+FORECAST_STABILITY_BY_LEAD_SQL = _BASE + (
+    "SELECT lead_days, count(*) AS revisions, avg(abs(precipitation_change)) AS mean_abs_precipitation_change, "
+    "avg(abs(wind_change)) AS mean_abs_wind_change, avg(abs(temp_max_change)) AS mean_abs_temp_max_change, "
+    f"avg(abs(temp_min_change)) AS mean_abs_temp_min_change FROM ({_REVISIONS}) GROUP BY lead_days"
+)
+
 # -- checks ------------------------------------------------------------------------------------
 
 DUPLICATE_TASK_IDS_SQL = (

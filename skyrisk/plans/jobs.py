@@ -185,6 +185,10 @@ def forecast_revisions(spark: SparkSession, root: str) -> DataFrame:
     return forecasts.forecast_revisions(Inputs(spark, root).forecasts)
 
 
+def forecast_stability_by_lead(spark: SparkSession, root: str) -> DataFrame:
+    return reports.forecast_stability_by_lead(forecasts.forecast_revisions(Inputs(spark, root).forecasts))
+
+
 def fetch_outcomes_by_day(spark: SparkSession, root: str) -> DataFrame:
     return reports.fetch_outcomes_by_day(forecasts.response_outcomes(Inputs(spark, root).classified))
 
@@ -221,6 +225,18 @@ def risk_by_location_day(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     return reports.risk_by_location_day(build_mart(Inputs(spark, root), as_of))
 
 
+def risk_by_lead_time(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return reports.risk_by_lead_time(build_mart(Inputs(spark, root), as_of), as_of)
+
+
+def location_risk_outlook(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = reports.OUTLOOK_DAYS, model: RiskModel = DEFAULT_MODEL
+) -> DataFrame:
+    i = Inputs(spark, root)
+    hazard = forecasts.location_day_hazard(i.latest(as_of), model)
+    return reports.location_risk_outlook(i.locations, hazard, build_mart(i, as_of, model), as_of, days)
+
+
 def country_daily_risk(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return reports.country_daily_risk(build_mart(Inputs(spark, root), as_of))
 
