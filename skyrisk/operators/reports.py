@@ -20,6 +20,7 @@ from skyrisk.functions.time import (
     whole_units_between,
 )
 from skyrisk.operators.dedup import TASK_VERSION_ORDER, latest_per_key
+from skyrisk.operators.forecasts import with_hazard
 from skyrisk.operators.tasks import is_upcoming
 
 LABELS = ("high", "medium", "low", "unknown")
@@ -183,22 +184,13 @@ def top_risk_tasks_per_city(mart: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def high_risk_alerts(mart: DataFrame, hazard: DataFrame) -> DataFrame:
-    """High-risk tasks with the weather variable that drives their score."""
-    points = hazard.select(
-        F.col("location_id").alias("_h_location_id"),
-        F.col("forecast_date").alias("_h_date"),
-        "rain_points",
-        "wind_points",
-        "heat_points",
-        "cold_points",
-    )
-    high = mart.filter(F.col("weather_risk_label") == "high")
-    joined = high.join(
-        points,
-        (F.col("location_id") == F.col("_h_location_id")) & (F.col("scheduled_local_date") == F.col("_h_date")),
-        "left",
-    )
+def high_risk_alerts(mart: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
+    """High-risk tasks with the weather variable that drives their score.
+
+    A high label implies a matched forecast, whose four values the mart row carries, so
+    the points are recomputed in place rather than joined back from the forecast table.
+    """
+    joined = with_hazard(mart.filter(F.col("weather_risk_label") == "high"), model)
     top = F.greatest("rain_points", "wind_points", "heat_points", "cold_points")
     driver = (
         F.when(F.col("rain_points") == top, F.lit("rain"))

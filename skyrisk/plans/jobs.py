@@ -254,9 +254,7 @@ def top_risk_tasks_per_city(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
 
 
 def high_risk_alerts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
-    i = Inputs(spark, root)
-    hazard = forecasts.location_day_hazard(i.latest(as_of), model)
-    return reports.high_risk_alerts(build_mart(i, as_of, model), hazard)
+    return reports.high_risk_alerts(build_mart(Inputs(spark, root), as_of, model), model)
 
 
 def local_date_rollovers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
