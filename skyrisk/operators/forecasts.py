@@ -212,8 +212,14 @@ def forecast_requests(locations: DataFrame, upcoming: DataFrame, as_of) -> DataF
 
 
 def forecast_revisions(forecasts: DataFrame) -> DataFrame:
-    """Change of each location-day forecast against the previous fetch of that day."""
-    per_fetch = latest_per_key(forecasts, ["location_id", "forecast_date", "fetched_at"], ["response_id"])
+    """Change of each location-day forecast against the previous fetch of that day.
+
+    Rows are clustered once on (location, day): that satisfies both the per-fetch dedup
+    window and the lag window, so the plan shuffles the forecasts once, not twice. A
+    cluster holds one location-day's fetches, so it stays small for any hot location.
+    """
+    clustered = forecasts.repartition("location_id", "forecast_date")
+    per_fetch = latest_per_key(clustered, ["location_id", "forecast_date", "fetched_at"], ["response_id"])
     w = Window.partitionBy("location_id", "forecast_date").orderBy("fetched_at")
     prev = {c: F.lag(c).over(w) for c in ["fetched_at", *WEATHER_COLUMNS]}
     out = per_fetch.select(
