@@ -8,7 +8,8 @@ build over the forecast history present at start-up. For each micro-batch:
 3. tasks at those locations are rescored from the whole history of those locations,
    so a late, older forecast never displaces a newer one;
 4. the buckets holding them are rewritten: rescored rows plus the bucket's other rows
-   copied unchanged. Buckets without affected locations are not touched.
+   copied unchanged. Only the touched buckets are read (partition pruning); buckets
+   without affected locations are neither read nor written.
 
 Task or location changes need a full rebuild (start with a fresh mart folder).
 """
@@ -75,16 +76,20 @@ def refresh_risk_stream(
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         new = land_forecast_batch(spark, batch, batch_id, locations, history_path, quarantine_path)
         affected = materialize(new.filter(F.col("reason").isNull()).select("location_id").distinct())
-        if affected.isEmpty():
+        # At most ``buckets`` small integers reach the driver. As a literal list they let the
+        # mart scan prune to the touched partitions; a join would scan the whole mart.
+        touched = sorted(
+            r[0] for r in affected.select(location_bucket(F.col("location_id"), buckets)).distinct().collect()
+        )
+        if not touched:
             return
         history = read_store(spark, history_path, HISTORY_SCHEMA).select(*FORECAST_COLUMNS)
         latest = latest_forecasts(history.join(affected, "location_id", "left_semi"), as_of)
         rescored = score_tasks(tasks.join(affected, "location_id", "left_semi"), locations, latest, as_of, model)
         rescored = rescored.withColumn("location_bucket", location_bucket(F.col("location_id"), buckets))
-        touched = affected.select(location_bucket(F.col("location_id"), buckets).alias("location_bucket")).distinct()
         kept = (
             spark.read.parquet(mart_path)
-            .join(touched, "location_bucket", "left_semi")
+            .filter(F.col("location_bucket").isin(touched))
             .join(affected, "location_id", "left_anti")
         )
         # Cluster rows by bucket so a touched bucket is rewritten as few files, not one per
