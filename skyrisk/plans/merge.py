@@ -1,7 +1,7 @@
 """Upserting raw task batches into the deduplicated task table.
 
 Plain Parquet has no MERGE, so the table is partitioned by a hash bucket of task_id.
-A batch rewrites only the buckets it touches: their stored rows and the batch's own
+A batch reads and rewrites only the buckets it touches: their stored rows and the batch's own
 latest versions go through the same top-1 deduplication, the result is checkpointed
 (cutting its lineage to the files it replaces) and written with dynamic partition
 overwrite. Merging the same batch twice leaves the same table.
@@ -40,8 +40,12 @@ def merge_raw_batch(spark: SparkSession, batch: DataFrame, path: str, buckets: i
     """Upsert raw task rows into the bucketed table at ``path``."""
     incoming = stg_tasks(batch).withColumn("bucket", task_bucket(F.col("task_id"), buckets))
     incoming = materialize(incoming)
-    touched = incoming.select("bucket").distinct()
-    stored = read_task_table(spark, path).join(touched, "bucket", "left_semi")
+    # At most ``buckets`` small integers reach the driver. As a literal list they let the
+    # scan prune to the touched partitions; a join would scan the whole table.
+    touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
+    if not touched:
+        return
+    stored = read_task_table(spark, path).filter(F.col("bucket").isin(touched))
     merged = latest_per_key(stored.unionByName(incoming), ["task_id"], TASK_VERSION_ORDER)
     write_partitions(materialize(merged), path, ["bucket"])
 
