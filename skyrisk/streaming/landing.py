@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from skyrisk.functions.time import utc_hour
+from skyrisk.functions.time import MICROS_PER_HOUR, utc_hour
 from skyrisk.operators.forecasts import classify_responses, parse_forecasts, rejected_responses
 from skyrisk.operators.places import stg_locations
 from skyrisk.schemas import DAILY_FORECAST, FORECAST_COLUMNS, FORECAST_RESPONSES, REJECTED_RESPONSES
@@ -52,16 +52,43 @@ def stream_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     )
 
 
-def unseen_ids(spark: SparkSession, batch_ids: DataFrame, stores: list[tuple[str, T.StructType]], batch_id: int) -> DataFrame:
+def fetch_span(batch: DataFrame) -> tuple[int, int] | None:
+    """Earliest and latest ``fetched_at`` of a batch as epoch microseconds (None if empty).
+
+    Copies of a response are equal rows, so an earlier stored copy of any response in the
+    batch was fetched inside this span. Two integers reach the driver.
+    """
+    row = batch.agg(
+        F.min(F.unix_micros("fetched_at")).alias("lo"), F.max(F.unix_micros("fetched_at")).alias("hi")
+    ).first()
+    return None if row is None or row["lo"] is None else (row["lo"], row["hi"])
+
+
+def unseen_ids(
+    spark: SparkSession,
+    batch_ids: DataFrame,
+    stores: list[tuple[str, T.StructType, str, int]],
+    batch_id: int,
+    span: tuple[int, int] | None,
+) -> DataFrame:
     """Response ids of this batch not yet stored by an earlier batch.
 
-    Only the response_id column of the stores is scanned; partitions of this batch id
-    are excluded, so a replayed batch finds its own rows again.
+    Each store is ``(path, schema, time column, unit)``: its time column holds the
+    response's ``fetched_at`` floored to ``unit`` microseconds (1 for the instant itself).
+    Only stored rows inside the batch's fetch ``span`` (or with no time) can be copies,
+    and that bound reaches the Parquet scan, so row groups and files outside it are
+    skipped instead of scanning the store's whole history. Partitions of this batch id are
+    excluded, so a replayed batch finds its own rows again.
     """
     fresh = batch_ids
-    for path, schema in stores:
-        known = read_store(spark, path, schema).filter(F.col(BATCH_COLUMN) != batch_id).select("response_id")
-        fresh = fresh.join(known, "response_id", "left_anti")
+    for path, schema, time_col, unit in stores:
+        known = read_store(spark, path, schema).filter(F.col(BATCH_COLUMN) != batch_id)
+        if span is not None:
+            lo, hi = span[0] - span[0] % unit, span[1] - span[1] % unit
+            t = F.col(time_col)
+            in_span = (t >= F.timestamp_micros(F.lit(lo))) & (t <= F.timestamp_micros(F.lit(hi)))
+            known = known.filter(in_span | t.isNull())
+        fresh = fresh.join(known.select("response_id"), "response_id", "left_anti")
     return fresh
 
 
@@ -81,8 +108,9 @@ def land_forecast_batch(
     fresh_ids = unseen_ids(
         spark,
         classified.select("response_id"),
-        [(history_path, HISTORY_SCHEMA), (quarantine_path, QUARANTINE_SCHEMA)],
+        [(history_path, HISTORY_SCHEMA, "fetched_at", 1), (quarantine_path, QUARANTINE_SCHEMA, "fetched_at", 1)],
         batch_id,
+        fetch_span(batch),
     )
     new = materialize(classified.join(fresh_ids, "response_id", "left_semi"))
     stamp = F.lit(batch_id).cast("bigint").alias(BATCH_COLUMN)
@@ -140,7 +168,13 @@ def stream_fetch_outcomes_hourly(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         classified = classify_responses(batch, locations)
-        fresh = unseen_ids(spark, classified.select("response_id"), [(outcomes_path, OUTCOME_SCHEMA)], batch_id)
+        fresh = unseen_ids(
+            spark,
+            classified.select("response_id"),
+            [(outcomes_path, OUTCOME_SCHEMA, "hour", MICROS_PER_HOUR)],
+            batch_id,
+            fetch_span(batch),
+        )
         rows = classified.join(fresh, "response_id", "left_semi").select(
             "response_id",
             utc_hour("fetched_at").alias("hour"),

@@ -124,3 +124,27 @@ def test_refresh_stream_equals_full_rebuild(spark, scratch_dir):
     final = refresh_risk_stream(spark, landing, raw_tasks, locations, *paths[1:])
     full = jobs.build_mart(jobs.Inputs(spark, root()))
     assert as_set(final, MART_COLUMNS) == as_set(full, MART_COLUMNS)
+
+
+def test_unseen_ids_bounded_by_fetch_span_equals_plain_anti_join(spark, scratch_dir):
+    from datetime import datetime, timezone
+
+    from skyrisk.streaming.landing import HISTORY_SCHEMA, fetch_span, unseen_ids
+
+    def ts(h):
+        return datetime(2026, 10, 24, h, tzinfo=timezone.utc)
+
+    store = os.path.join(scratch_dir, "store")
+    # Stored rows from two earlier batches; id 4 has no fetch time.
+    stored = [(1, ts(1), 0), (2, ts(5), 0), (3, ts(9), 1), (4, None, 1), (7, ts(6), 2)]
+    spark.createDataFrame(
+        [(i, "L1", t, None, None, None, None, None, None, b) for i, t, b in stored], HISTORY_SCHEMA
+    ).write.partitionBy("landing_batch").parquet(store)
+    # The batch replays 2 and 4, repeats its own earlier attempt (7, batch 2) and brings 5 and 6.
+    batch = spark.createDataFrame(
+        [(2, ts(5)), (4, None), (5, ts(4)), (6, ts(7)), (7, ts(6))], "response_id long, fetched_at timestamp"
+    )
+    span = fetch_span(batch)
+    assert span is not None
+    got = unseen_ids(spark, batch.select("response_id"), [(store, HISTORY_SCHEMA, "fetched_at", 1)], 2, span)
+    assert sorted(r.response_id for r in got.collect()) == [5, 6, 7]
