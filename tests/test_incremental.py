@@ -49,6 +49,14 @@ def test_merge_equals_dedup_and_remerge_is_noop(spark, scratch_dir):
     assert as_set(read_task_table(spark, path), TASK_COLUMNS) == expected
     merge_raw_batch(spark, raw.filter(early), path)
     assert as_set(read_task_table(spark, path), TASK_COLUMNS) == expected
+    merge_raw_batch(spark, raw.limit(0), path)
+    assert as_set(read_task_table(spark, path), TASK_COLUMNS) == expected
+
+
+def test_fetch_span_of_empty_batch_is_none(spark):
+    from skyrisk.streaming.landing import fetch_span
+
+    assert fetch_span(spark.createDataFrame([], "response_id long, fetched_at timestamp")) is None
 
 
 def test_load_forecasts_rerun_and_reload_day(spark, scratch_dir):
