@@ -14,8 +14,9 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Alternates large-star and small-star steps until every node points straight at its
     component's smallest node, which takes a number of steps logarithmic in the size of
     the largest component. A node's neighbours are only ever reduced to their minimum, so
-    a hub with any number of links never meets in one task as a list. Each step is
-    written to the shared checkpoint folder. Links with a NULL end and self-links are
+    a hub with any number of links never meets in one task as a list. The minima are
+    stored before they are joined back, which lets Spark split a hub's links over tasks.
+    Each step is written to the shared checkpoint folder. Links with a NULL end and self-links are
     ignored; no links give an empty result.
     """
     high, low = F.greatest(a, b), F.least(a, b)
@@ -29,9 +30,9 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         seen = state
         # Large star: every greater neighbour of a node moves to the node's smallest neighbour.
         both = edges.union(edges.select("v", "u"))
-        smallest = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
-        moved = both.filter("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        smallest = stored(both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m")), "smallest")
+        moved = stored(both.filter("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "moved")
         # Small star: a node's lesser neighbours, and the node, move to the smallest of them.
-        smallest = moved.groupBy("u").agg(F.min("v").alias("m"))
+        smallest = stored(moved.groupBy("u").agg(F.min("v").alias("m")), "smallest")
         lesser = moved.join(smallest, "u").filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = stored(lesser.union(smallest.select("u", F.col("m").alias("v"))).distinct(), "links")
