@@ -141,7 +141,7 @@ def near_groups(prints: DataFrame, distance: int = 4, key: str = "doc_id") -> Da
     indexed = first.select("fp").mapInArrow(variants, "key int, fp long").repartition("key").sortWithinPartitions("key")
     groups = connected_components(indexed.mapInArrow(linker(distance), "a long, b long"))
     joined = first.join(groups, F.col("fp") == F.col("node"), "left").select("fp", "first", F.coalesce("component", "fp").alias("component"))
-    least = joined.groupBy("component").agg(F.min("first").alias("component_id"))
+    least = stored(joined.groupBy("component").agg(F.min("first").alias("component_id")), "components")
     return prints.join(joined.join(least, "component").select("fp", "component_id"), "fp").select(key, "fp", "component_id")
 
 
