@@ -29,7 +29,7 @@ def model_bytes(folder: str | None = None, name: str = "piece_bpe_32k.model") ->
         return f.read()
 
 
-def chunk_codec(model: bytes, table_size: int = 400_000) -> Callable[[str], tuple[bytes, str]]:
+def chunk_codec(model: bytes, table_size: int = 150_000) -> Callable[[str], tuple[bytes, str]]:
     """A function from a text to (packed ids, decoded text), equal to the library's own.
 
     The ids hold the begin and end ids and are packed as little-endian unsigned 32-bit
