@@ -3,8 +3,8 @@
 Logistic regression that minimises the non-negative unbiased risk of positive-unlabelled
 learning. With class prior p it weighs the loss of positives taken as positive by p, and
 estimates the risk of negatives as the unlabelled loss minus p times the positives' own
-loss as negatives. Where that estimate falls below zero, which only over-fitting can
-cause, the step lifts it back instead of lowering it further. Every Newton step sums its
+loss as negatives. That estimate cannot truly be negative: a step that takes it below
+zero fits noise and is halved until it is not. Every Newton step sums its
 gradient and curvature over all rows on Spark; only those sums reach the driver.
 """
 
@@ -79,26 +79,25 @@ def fit(rows: DataFrame, names: list[str], prior: float, steps: int = 12, ridge:
     centre = np.array([moments[f"avg_{n}"] or 0.0 for n in names])
     scale = np.array([max(moments[f"stddev_pop_{n}"] or 0.0, 1e-6) for n in names])
     d = len(names) + 1
-    weights = np.zeros(d)
-    weights[-1] = np.log(prior / (1 - prior))
+    weights = allowed = np.append(np.zeros(d - 1), np.log(prior / (1 - prior)))
+    penalty = ridge * np.append(np.ones(d - 1), 0)
     for _ in range(steps):
         sums = risk_sums(rows, names, centre, scale, weights)
         if not sums[0][0] or not sums[1][0]:
             break
-        (u_loss, u_x, u_p, u_curve), (p_loss, p_x, p_p, p_curve) = (
-            (s[1] / s[0], s[2 : 2 + d] / s[0], s[2 + d : 2 + 2 * d] / s[0], s[2 + 2 * d :].reshape(d, d) / s[0]) for s in (sums[0], sums[1])
+        (u_loss, _, u_p, u_curve), (p_loss, p_x, _, _) = (
+            (s[1], s[2 : 2 + d], s[2 + d : 2 + 2 * d], s[2 + 2 * d :].reshape(d, d)) for s in (sums[0] / sums[0][0], sums[1] / sums[1][0])
         )
-        as_positive = prior * (p_p - p_x)
-        as_negative = u_p - prior * p_p
         if u_loss - prior * p_loss < 0:
-            as_positive, as_negative = 0 * as_positive, -as_negative
-        penalty = ridge * np.append(np.ones(d - 1), 0)
-        gradient = as_positive + as_negative + penalty * weights
-        step = np.linalg.solve(u_curve + np.diag(penalty + 1e-6), gradient)
-        step *= min(1.0, 5.0 / max(np.abs(step).max(), 1e-12))
-        weights = weights - step
+            weights = (weights + allowed) / 2
+            continue
+        allowed = weights
+        # The positives' loss as negatives cancels out of the slope, as both losses differ by a linear term.
+        step = np.linalg.solve(u_curve + np.diag(penalty + 1e-6), u_p - prior * p_x + penalty * weights)
+        weights = weights - step * min(1.0, 5.0 / max(np.abs(step).max(), 1e-12))
         if np.abs(step).max() < 1e-3:
             break
+    weights = allowed
     return QualityModel(names, centre.tolist(), scale.tolist(), weights.tolist(), prior)
 
 

@@ -70,6 +70,10 @@ def variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys), pa.int32()), pa.array(np.tile(own, 64))], ["key", "fp"])
 
 
+def differing_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((a ^ b).view(np.uint64))  # of a signed value it would count the absolute value's bits
+
+
 def forest(fps: np.ndarray, distance: int) -> list[tuple[int, int]]:
     """Links that join exactly the fingerprints connected within ``distance`` bits.
 
@@ -81,7 +85,7 @@ def forest(fps: np.ndarray, distance: int) -> list[tuple[int, int]]:
         reached, rest = [rest[0]], rest[1:]
         root = int(reached[0])
         while reached and len(rest):
-            near = np.bitwise_count(rest ^ reached.pop()) <= distance
+            near = differing_bits(rest, reached.pop()) <= distance
             if near.any():
                 links += [(root, int(x)) for x in rest[near]]
                 reached += list(rest[near])
@@ -100,7 +104,7 @@ def linker(distance: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
         small = np.repeat(sizes <= 8, sizes)
         for apart in range(1, 8):
             i = np.flatnonzero((keys[apart:] == keys[:-apart]) & small[apart:])
-            i = i[np.bitwise_count(fps[i] ^ fps[i + apart]) <= distance]
+            i = i[differing_bits(fps[i], fps[i + apart]) <= distance]
             a.append(fps[i])
             b.append(fps[i + apart])
         for k in np.flatnonzero(sizes > 8):
