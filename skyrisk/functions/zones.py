@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 
 @lru_cache(maxsize=1)
 def iana_zone_names() -> tuple[str, ...]:
-    return tuple(sorted(z for z in zoneinfo.available_timezones() if "/" in z))
+    names = tuple(sorted(z for z in zoneinfo.available_timezones() if "/" in z))
+    if not names:
+        raise RuntimeError("no IANA time-zone database found: install the system's tz data or the tzdata package")
+    return names
 
 
 def valid_zone_or_null(tz: Column | str) -> Column:

@@ -59,7 +59,7 @@ def _json_number(element: Column) -> Column:
 
 
 def _daily_array(key: str) -> Column:
-    return F.try_variant_get(F.col("_doc"), f"$.daily.{key}", "array<variant>")
+    return F.try_variant_get(F.col("_doc"), f"$[0].daily.{key}", "array<variant>")
 
 
 def classify_responses(responses: DataFrame, locations: DataFrame) -> DataFrame:
@@ -72,9 +72,12 @@ def classify_responses(responses: DataFrame, locations: DataFrame) -> DataFrame:
     """
     zones = locations.select("location_id", F.col("timezone").alias("location_timezone"))
     r = distinct_responses(responses).join(zones, "location_id", "left")
-    r = evaluate_once(r, "_doc", F.try_parse_json(F.col("body")))
-    is_object = F.coalesce(F.col("body").rlike(r"^[ \t\r\n]*\{") & F.col("_doc").isNotNull(), F.lit(False))
-    tz_node = F.try_variant_get(F.col("_doc"), "$.timezone", "variant")
+    # The parser stops after the first value. Inside an array, text behind the object is an
+    # error or one more element, so only a body that is one whole object passes.
+    r = evaluate_once(r, "_doc", F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("\n,null]"))))
+    alone = F.size(F.try_variant_get(F.col("_doc"), "$", "array<variant>")) == 2
+    is_object = F.coalesce(F.col("body").rlike(r"^[ \t\r\n]*\{") & alone, F.lit(False))
+    tz_node = F.try_variant_get(F.col("_doc"), "$[0].timezone", "variant")
     body_tz = F.when(F.schema_of_variant(tz_node) == F.lit("STRING"), F.try_variant_get(tz_node, "$", "string"))
     parts = F.struct(
         is_object.alias("is_json_object"),

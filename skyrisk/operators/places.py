@@ -34,8 +34,9 @@ def attach_locations(tasks: DataFrame, locations: DataFrame) -> DataFrame:
 
 def orphan_tasks(tasks: DataFrame, locations: DataFrame) -> DataFrame:
     """Tasks that cannot be placed: NULL location_id or no exactly equal location row."""
-    known = locations.select("location_id").filter(F.col("location_id").isNotNull())
-    return tasks.join(known, "location_id", "left_anti").select("task_id", "location_id", "state", "scheduled_at")
+    known = locations.select("location_id", F.lit(True).alias("_known")).filter(F.col("location_id").isNotNull())
+    placed = left_join_spread(tasks, known.distinct(), ["location_id"], ["location_id"], row_id="task_id")
+    return placed.filter(F.col("_known").isNull()).select("task_id", "location_id", "state", "scheduled_at")
 
 
 def with_local_dates(placed_tasks: DataFrame) -> DataFrame:

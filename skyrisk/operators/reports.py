@@ -372,13 +372,14 @@ def late_landed_responses(distinct: DataFrame, max_delay_minutes: int = 60) -> D
     """Responses that landed late, and whether a newer fetch of the place landed first.
 
     ``overtaken`` compares a response with the earliest landing among strictly later
-    fetches of the same location: one window pass, no pairwise join.
+    fetches of the same location: a running minimum from the latest fetch backwards, so
+    the work grows in line with a location's responses.
     """
     fetched_us = F.unix_micros("fetched_at")
     later = (
         Window.partitionBy("location_id")
-        .orderBy(fetched_us)
-        .rangeBetween(1, Window.unboundedFollowing)
+        .orderBy(fetched_us.desc())
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
     with_next = distinct.select(
         "response_id",

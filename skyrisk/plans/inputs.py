@@ -71,6 +71,13 @@ class Inputs:
         return self._forecasts if self._forecasts is not None else parse_forecasts(self.classified)
 
     def latest(self, as_of) -> DataFrame:
-        """Latest forecasts at ``as_of``; on a stored table the fetch_date bound prunes partitions."""
+        """Latest forecasts at ``as_of``.
+
+        On a stored table the fetch_date bound prunes partitions. Landed responses are
+        bounded before anything else, so later bodies are neither shuffled nor parsed.
+        """
+        if self._forecasts is None:
+            known = self.responses.filter(F.col("fetched_at") <= instant_lit(as_of))
+            return latest_forecasts(parse_forecasts(classify_responses(known, self.locations)), as_of)
         bounded = self.forecasts.filter(F.col("fetch_date") <= utc_date(instant_lit(as_of)))
         return latest_forecasts(bounded, as_of)

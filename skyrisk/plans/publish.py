@@ -21,7 +21,7 @@ from skyrisk.operators.reports import preview
 from skyrisk.operators.tasks import upcoming_tasks
 from skyrisk.plans.inputs import Inputs
 from skyrisk.plans.jobs import build_mart, quality_checks
-from skyrisk.schemas import FORECAST_COLUMNS, LOCATION_COLUMNS, TASK_COLUMNS
+from skyrisk.schemas import DAILY_FORECAST, FORECAST_COLUMNS, LOCATION_COLUMNS, TASK_COLUMNS
 from skyrisk.sources import tables
 from skyrisk.sources.forecast_service import fetch_forecasts, land_responses
 from skyrisk.sources.tables import materialize, output_path, replace_table, write_partitions
@@ -120,9 +120,10 @@ def store_forecasts(classified: DataFrame, forecast_path: str, rejected_path: st
     """
     staged = materialize(classified.withColumn("fetch_date", utc_date("fetched_at")))
     parsed = forecasts.parse_forecasts(staged.drop("fetch_date"))
-    write_partitions(parsed, forecast_path, ["fetch_date"])
+    days = staged.select("fetch_date").distinct()
+    write_partitions(parsed, forecast_path, ["fetch_date"], covered=days)
     rejected = forecasts.rejected_responses(staged.drop("fetch_date")).withColumn("fetch_date", utc_date("fetched_at"))
-    write_partitions(rejected, rejected_path, ["fetch_date"])
+    write_partitions(rejected, rejected_path, ["fetch_date"], covered=days)
     per_day = staged.groupBy("fetch_date").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_if(F.col("reason").isNull()).alias("good"),
@@ -146,7 +147,7 @@ def load_forecasts(
 
 
 def read_forecast_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*FORECAST_COLUMNS)
+    return spark.read.schema(DAILY_FORECAST).parquet(path).select(*FORECAST_COLUMNS)
 
 
 def reload_fetch_day(
@@ -167,7 +168,8 @@ def reload_fetch_day(
     day = i.responses.filter((F.col("fetched_at") >= instant_lit(start)) & (F.col("fetched_at") < instant_lit(end)))
     day_inputs = Inputs(spark, raw_locations=i.raw_locations, responses=day)
     parsed = materialize(day_inputs.forecasts)
-    write_partitions(parsed, path, ["fetch_date"])
+    day_only = spark.range(1).select(F.lit(fetch_day).cast("date").alias("fetch_date"))
+    write_partitions(parsed, path, ["fetch_date"], covered=day_only)
     return read_forecast_table(spark, path).filter(F.col("fetch_date") == F.lit(fetch_day).cast("date"))
 
 

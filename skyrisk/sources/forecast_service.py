@@ -15,14 +15,14 @@ standard library.
 from __future__ import annotations
 
 import sys
+import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyrisk.sources.tables import replace_table
-
 FORECAST_URL = "https://api.open-meteo.com/v1/forecast"
 # Daily variables requested, in the order they are stored.
 DAILY_VARIABLES = ("precipitation_sum", "wind_speed_10m_max", "temperature_2m_max", "temperature_2m_min")
@@ -85,10 +85,13 @@ def fetch_forecasts(
     attempts: int = 3,
     timeout_s: float = 10.0,
     backoff_s: float = 1.0,
-    concurrency: int | None = None,
+    concurrency: int = 32,
     url: str = FORECAST_URL,
 ) -> DataFrame:
-    """One response row per forecast request row (see ``forecast_requests``)."""
+    """One response row per forecast request row (see ``forecast_requests``).
+
+    Requests are spread over ``concurrency`` tasks, which also caps how many are open at once.
+    """
     transport = transport or HttpTransport()
     _ship_by_value(type(transport).__module__)
 
@@ -121,24 +124,26 @@ def fetch_forecasts(
             frame["attempts"] = frame["attempts"].astype("Int32")
             yield frame
 
-    spread = requests.repartition(concurrency, "location_id") if concurrency else requests
-    return spread.mapInPandas(call_all, FETCH_SCHEMA)
+    return requests.repartition(concurrency, "location_id").mapInPandas(call_all, FETCH_SCHEMA)
 
 
 def land_responses(fetched: DataFrame, path: str) -> DataFrame:
-    """Store fetched responses once, in the landing layout, and return them as stored.
+    """Add fetched responses to those at ``path``, in the landing layout; return the new ones.
 
-    response_id is a hash of location and request time; landed_at is when the row was
-    written.
+    Earlier fetches stay. response_id is a hash of location, request time and this
+    fetch, so another fetch for the same instant has ids of its own; landed_at is when
+    the fetch was stored.
     """
+    spark, fetch, now = fetched.sparkSession, uuid.uuid4().hex, datetime.now(timezone.utc)
     landed = fetched.select(
-        F.xxhash64("location_id", "fetched_at").alias("response_id"),
+        F.xxhash64("location_id", "fetched_at", F.lit(fetch)).alias("response_id"),
         "location_id",
         "fetched_at",
         "http_status",
         "attempts",
         "body",
         "error",
-        F.current_timestamp().alias("landed_at"),
+        F.lit(now).alias("landed_at"),
     )
-    return replace_table(landed, path)
+    landed.write.mode("append").parquet(path)
+    return spark.read.parquet(path).filter(F.col("landed_at") == F.lit(now))

@@ -8,8 +8,11 @@ write replaces: reruns never accumulate rows.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyrisk.schemas import FORECAST_RESPONSES, RAW_LOCATIONS, RAW_TASKS
@@ -41,13 +44,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder; set under the warehouse when unset.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; the session's own
-    value always wins.
+    value always wins. Only a local session may go without: on a cluster a folder that
+    executors don't share would lose data, so this fails there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     target = configured or f"{warehouse_dir(spark)}/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
@@ -68,20 +74,44 @@ def fresh_subdir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``; any other trouble with reading it is raised."""
+    try:
+        spark.read.schema("x int").parquet(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def replace_table(df: DataFrame, path: str, view_name: str | None = None) -> DataFrame:
     """Overwrite the Parquet table at ``path``; optionally publish it as a temp view.
 
-    Returns the table as read back from storage.
+    ``df`` is evaluated in full before the old table is touched, so a failing plan leaves
+    that table as it was. Returns the table as read back from storage.
     """
-    df.write.mode("overwrite").parquet(path)
+    materialize(df).write.mode("overwrite").parquet(path)
     out = df.sparkSession.read.parquet(path)
     if view_name:
         out.createOrReplaceTempView(view_name)
     return out
 
 
-def write_partitions(df: DataFrame, path: str, by: list[str]) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for."""
+def write_partitions(df: DataFrame, path: str, by: list[str], covered: DataFrame | None = None) -> None:
+    """Replace only the partitions of ``path`` that ``df`` has rows for.
+
+    ``covered`` lists values of the one partition column that ``df`` speaks for: stored
+    partitions among them without new rows are emptied.
+    """
+    if covered is not None:
+        (column,) = by
+        gone = covered.select(column).distinct().join(df.select(column).distinct(), column, "left_anti")
+        stale = [r[0] for r in gone.filter(F.col(column).isNotNull()).select(F.col(column).cast("string")).collect()]
+        empty = df.drop(column).limit(0)
+        for part in (f"{path.rstrip('/')}/{column}={value}" for value in stale):
+            if table_exists(df.sparkSession, part):
+                empty.write.mode("overwrite").parquet(part)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -155,6 +185,10 @@ def load_raw_tasks(spark: SparkSession, paths: list[str], target: str) -> DataFr
     is written; extra columns are ignored. Rows are kept as they came, repeats included,
     and several files are concatenated. Returns the loaded table.
     """
+    files = [f for p in paths for f in spark.read.parquet(p).inputFiles()]
+    # Spark takes a folder's schema from one file, so the others' footers are read as well.
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(lambda f: require_columns(spark.read.parquet(f), RAW_TASKS, f), files))
     frames = [require_columns(spark.read.parquet(p), RAW_TASKS, p) for p in paths]
     combined = frames[0]
     for f in frames[1:]:
@@ -169,8 +203,15 @@ def load_location_seed(spark: SparkSession, csv_path: str, target: str) -> DataF
     ones, or a non-numeric lat/lng, fails the load before the table is touched. An empty
     unquoted field is NULL; other strings are kept exactly, spaces included.
     """
+    header = spark.read.option("header", True).option("escape", '"').csv(csv_path).columns
+    if header != RAW_LOCATIONS.fieldNames():
+        raise SchemaMismatch(f"{csv_path}: the header is {header}")
     seed = (
         spark.read.schema(RAW_LOCATIONS)
+        .option("escape", '"')
+        # A marker of its own for unquoted empty fields leaves quoted ones as empty strings.
+        .option("nullValue", "\0")
+        .option("emptyValue", "")
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
@@ -189,6 +230,7 @@ def write_location_seed(locations: DataFrame, csv_path: str) -> None:
     (
         locations.select(*RAW_LOCATIONS.fieldNames())
         .write.mode("overwrite")
+        .option("escape", '"')
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

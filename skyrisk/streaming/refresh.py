@@ -18,15 +18,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyrisk.functions.risk import DEFAULT_MODEL, RiskModel
-from skyrisk.functions.time import DEFAULT_AS_OF
+from skyrisk.functions.time import DEFAULT_AS_OF, instant_lit
 from skyrisk.operators.dedup import stg_tasks
 from skyrisk.operators.forecasts import latest_forecasts
 from skyrisk.operators.places import stg_locations
 from skyrisk.operators.scoring import score_tasks
 from skyrisk.schemas import FORECAST_COLUMNS, MART_COLUMNS
-from skyrisk.sources.tables import materialize, write_partitions
+from skyrisk.sources.tables import materialize, table_exists, write_partitions
 from skyrisk.streaming.landing import HISTORY_SCHEMA, _run, land_forecast_batch, read_store, stream_landing
 
 MART_BUCKETS = 64
@@ -36,12 +37,12 @@ def location_bucket(location_id: Column, buckets: int = MART_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(F.coalesce(location_id, F.lit(""))), F.lit(buckets)).cast("int")
 
 
-def _mart_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
+def _scored_for(spark: SparkSession, path: str, schema: T.StructType, as_of) -> bool:
+    """Whether the stored mart exists and was scored for ``as_of``; an empty one is rebuilt."""
+    if not table_exists(spark, path):
         return False
+    same = spark.read.schema(schema).parquet(path).select(F.col("scored_as_of") == instant_lit(as_of)).first()
+    return same is not None and bool(same[0])
 
 
 def refresh_risk_stream(
@@ -58,16 +59,19 @@ def refresh_risk_stream(
     max_files_per_trigger: int = 1,
     buckets: int = MART_BUCKETS,
 ) -> DataFrame:
-    """Run the refresh over all landed files not yet committed; return the final mart."""
+    """Run the refresh over all landed files not yet committed; return the final mart.
+
+    A mart stored for another ``as_of`` is first rebuilt from the stored forecasts.
+    """
     tasks = materialize(stg_tasks(raw_tasks))
     locations = materialize(stg_locations(raw_locations))
 
-    if not _mart_exists(spark, mart_path):
-        history = read_store(spark, history_path, HISTORY_SCHEMA).select(*FORECAST_COLUMNS)
-        initial = score_tasks(tasks, locations, latest_forecasts(history, as_of), as_of, model)
+    stored_forecasts = read_store(spark, history_path, HISTORY_SCHEMA).select(*FORECAST_COLUMNS)
+    initial = score_tasks(tasks, locations, latest_forecasts(stored_forecasts, as_of), as_of, model)
+    initial = initial.withColumn("location_bucket", location_bucket(F.col("location_id"), buckets))
+    if not _scored_for(spark, mart_path, initial.schema, as_of):
         (
-            initial.withColumn("location_bucket", location_bucket(F.col("location_id"), buckets))
-            .hint("rebalance", "location_bucket")
+            initial.hint("rebalance", "location_bucket")
             .write.mode("overwrite")
             .partitionBy("location_bucket")
             .parquet(mart_path)
@@ -88,7 +92,8 @@ def refresh_risk_stream(
         rescored = score_tasks(tasks.join(affected, "location_id", "left_semi"), locations, latest, as_of, model)
         rescored = rescored.withColumn("location_bucket", location_bucket(F.col("location_id"), buckets))
         kept = (
-            spark.read.parquet(mart_path)
+            spark.read.schema(initial.schema)
+            .parquet(mart_path)
             .filter(F.col("location_bucket").isin(touched))
             .join(affected, "location_id", "left_anti")
         )
@@ -99,4 +104,4 @@ def refresh_risk_stream(
 
     writer = stream_landing(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(per_batch)
     _run(writer, checkpoint)
-    return spark.read.parquet(mart_path).select(*MART_COLUMNS)
+    return spark.read.schema(initial.schema).parquet(mart_path).select(*MART_COLUMNS)

@@ -132,6 +132,18 @@ def test_refresh_stream_equals_full_rebuild(spark, scratch_dir):
     final = refresh_risk_stream(spark, landing, raw_tasks, locations, *paths[1:])
     full = jobs.build_mart(jobs.Inputs(spark, root()))
     assert as_set(final, MART_COLUMNS) == as_set(full, MART_COLUMNS)
+    later = "2026-10-26 00:00:00"
+    again = refresh_risk_stream(spark, landing, raw_tasks, locations, *paths[1:], as_of=later)
+    assert as_set(again, MART_COLUMNS) == as_set(jobs.build_mart(jobs.Inputs(spark, root()), later), MART_COLUMNS)
+
+
+def test_refresh_stream_without_tasks(spark, scratch_dir):
+    responses = spark.read.parquet(f"{root()}/forecast_responses.parquet")
+    locations = spark.read.parquet(f"{root()}/raw_locations.parquet")
+    landing, *paths = [os.path.join(scratch_dir, x) for x in ("landing", "mart", "hist", "quar", "ckpt")]
+    responses.limit(50).coalesce(1).write.parquet(landing)
+    nothing = spark.read.parquet(f"{root()}/raw_tasks.parquet").limit(0)
+    assert refresh_risk_stream(spark, landing, nothing, locations, *paths).count() == 0
 
 
 def test_unseen_ids_bounded_by_fetch_span_equals_plain_anti_join(spark, scratch_dir):

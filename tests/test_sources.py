@@ -51,8 +51,7 @@ def test_location_seed_round_trip_and_failures(spark, scratch_dir):
     target = os.path.join(scratch_dir, "locations")
     loaded = sorted(tuple(r) for r in tables.load_location_seed(spark, csv, target).collect())
     expected = sorted(rows)
-    assert loaded[0] == expected[0] and loaded[2] == expected[2]
-    assert loaded[1][:5] == expected[1][:5]
+    assert loaded == expected
     swapped = os.path.join(scratch_dir, "swapped")
     src.select("location_id", "city", "country", "lng", "lat", "timezone").write.option("header", True).csv(swapped)
     with pytest.raises(Exception):
