@@ -22,6 +22,7 @@ from skyrisk.functions.time import (
 from skyrisk.operators.dedup import TASK_VERSION_ORDER, latest_per_key
 from skyrisk.operators.forecasts import with_hazard
 from skyrisk.operators.tasks import is_upcoming
+from skyrisk.schemas import WEATHER_COLUMNS
 
 LABELS = ("high", "medium", "low", "unknown")
 
@@ -461,3 +462,24 @@ def forecast_stability_by_lead(revisions: DataFrame) -> DataFrame:
         F.avg(F.abs("temp_max_change")).alias("mean_abs_temp_max_change"),
         F.avg(F.abs("temp_min_change")).alias("mean_abs_temp_min_change"),
     )
+
+
+def forecast_accuracy_by_lead(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
+    """Forecast and observed weather by whole days ahead: means and mean absolute error.
+
+    ``forecasts`` is ``parse_forecasts`` output. Of a day's observations the one recorded
+    last counts. Only pairs of finite numbers are compared.
+    """
+    observed = latest_per_key(observations, ["location_id", "observed_date"], ["recorded_at", "observation_id"])
+    actual = observed.select("location_id", F.col("observed_date").alias("forecast_date"), *[F.col(c).alias(f"_{c}") for c in WEATHER_COLUMNS])
+    pairs = F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).alias("forecast"), F.col(f"_{c}").alias("observed")) for c in WEATHER_COLUMNS])
+    compared = forecasts.join(actual, ["location_id", "forecast_date"]).select(
+        F.date_diff("forecast_date", "fetch_date").cast("int").alias("lead_days"), F.inline(pairs)
+    )
+    finite = (F.abs("forecast") < float("inf")) & (F.abs("observed") < float("inf"))
+    return compared.filter(finite).groupBy("lead_days", "variable").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.avg("forecast").alias("mean_forecast"),
+        F.avg("observed").alias("mean_observed"),
+        F.avg(F.abs(F.col("forecast") - F.col("observed"))).alias("mean_absolute_error"),
+    )

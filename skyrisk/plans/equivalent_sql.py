@@ -436,3 +436,16 @@ STREAM_FETCH_OUTCOMES_HOURLY_SQL = _BASE + (
     "SELECT date_trunc('hour', timezone('UTC', fetched_at)) AT TIME ZONE 'UTC' AS hour, coalesce(reason, 'ok') AS outcome, "
     "count(*) AS responses FROM cls GROUP BY ALL"
 )
+
+FORECAST_ACCURACY_BY_LEAD_SQL = _BASE + """, observed AS (
+  SELECT * FROM weather_observations
+  QUALIFY row_number() OVER (PARTITION BY location_id, observed_date ORDER BY recorded_at DESC NULLS LAST, observation_id DESC) = 1
+), compared AS (
+  SELECT date_diff('day', f.fetch_date, f.forecast_date) AS lead_days, v.variable, v.forecast, v.observed
+  FROM parsed f JOIN observed o ON f.location_id = o.location_id AND f.forecast_date = o.observed_date,
+  LATERAL (VALUES ('precipitation_mm', f.precipitation_mm, o.precipitation_mm), ('wind_max_kmh', f.wind_max_kmh, o.wind_max_kmh),
+    ('temp_max_c', f.temp_max_c, o.temp_max_c), ('temp_min_c', f.temp_min_c, o.temp_min_c)) v(variable, forecast, observed)
+)
+SELECT lead_days, variable, count(*) AS pairs, avg(forecast) AS mean_forecast, avg(observed) AS mean_observed,
+  avg(abs(forecast - observed)) AS mean_absolute_error
+FROM compared WHERE isfinite(forecast) AND isfinite(observed) GROUP BY ALL"""

@@ -17,6 +17,7 @@ from skyrisk.operators.forecasts import attach_forecasts as _attach_forecasts
 from skyrisk.operators.joins import left_join_spread
 from skyrisk.plans.inputs import Inputs
 from skyrisk.schemas import TASK_COLUMNS
+from skyrisk.sources.tables import read_table
 
 
 def build_mart(inputs: Inputs, as_of=DEFAULT_AS_OF, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
@@ -339,6 +340,11 @@ def inject_orphan_locations(spark: SparkSession, root: str, every: int = 53, mis
     return synthetic.inject_orphan_locations(Inputs(spark, root).tasks, every, missing_id)
 
 
+def forecast_accuracy_by_lead(spark: SparkSession, root: str) -> DataFrame:
+    """How far forecasts were from the weather observed later, by days ahead and variable."""
+    return reports.forecast_accuracy_by_lead(Inputs(spark, root).forecasts, read_table(spark, root, "weather_observations"))
+
+
 # Generated tasks per location row when no size is given: about the ratio of the
 # marketplace's task rows to its locations.
 TASKS_PER_LOCATION = 150

@@ -67,6 +67,11 @@ def _norm(v):
     return v
 
 
+def _same(a, b) -> bool:
+    """Equal, or doubles that rounding has put on either side of the last compared digit."""
+    return a == b or isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=0, abs_tol=1.5e-6)
+
+
 def spark_rows(df) -> list[tuple]:
     """Rows of a Spark result with timestamps as aware UTC datetimes."""
     out = []
@@ -91,7 +96,7 @@ def duck_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("raw_tasks", "raw_locations", "forecast_responses"):
+    for name in ("raw_tasks", "raw_locations", "forecast_responses", "weather_observations"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
@@ -109,4 +114,4 @@ def assert_same_rows(df, sql: str, root: str):
     want = sorted((tuple(_norm(v) for v in r) for r in expected), key=repr)
     assert len(got) == len(want), f"row count {len(got)} vs {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first difference:\n spark  {g}\n duckdb {w}"
+        assert len(g) == len(w) and all(map(_same, g, w)), f"first difference:\n spark  {g}\n duckdb {w}"
