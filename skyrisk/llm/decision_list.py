@@ -99,12 +99,15 @@ def fit_rules(statistics: DataFrame, labels: DataFrame, names: list[str], max_la
 
     At most about ``max_labelled`` labelled rows are used, chosen by a hash of the key, so
     the model fits in the driver's memory whatever the corpus holds. NULL labels are left out.
+    A repeated key counts once, as bad if any of its labels says so. The rows are learned
+    from in order of their key, so reruns find the same rules.
     """
-    known = labels.select(key, "quality").filter(F.col(key).isNotNull() & F.col("quality").isNotNull()).dropDuplicates([key])
+    known = labels.filter(F.col(key).isNotNull() & F.col("quality").isNotNull()).groupBy(key).agg(F.min("quality").alias("quality"))
     found = known.count()
     if found > max_labelled:
         known = known.filter(F.pmod(F.xxhash64(key), F.lit(found)) < max_labelled)
-    sample = statistics.join(known, key).select(*names, "quality").toPandas()
+    single = statistics.join(known, key).groupBy(key).agg(F.min(F.struct(*names, "quality")).alias("_row"))
+    sample = single.select(key, "_row.*").toPandas().sort_values(key)
     return learn_rules(sample[names].to_numpy(float), (sample["quality"] == 0).to_numpy(), names)
 
 
