@@ -19,6 +19,7 @@ from skyrisk.functions.time import (
     utc_date,
     whole_units_between,
 )
+from skyrisk.operators.bookings import latest_observations
 from skyrisk.operators.dedup import TASK_VERSION_ORDER, latest_per_key
 from skyrisk.operators.forecasts import with_hazard
 from skyrisk.operators.tasks import is_upcoming
@@ -470,7 +471,7 @@ def forecast_accuracy_by_lead(forecasts: DataFrame, observations: DataFrame) ->
     ``forecasts`` is ``parse_forecasts`` output. Of a day's observations the one recorded
     last counts. Only pairs of finite numbers are compared.
     """
-    observed = latest_per_key(observations, ["location_id", "observed_date"], ["recorded_at", "observation_id"])
+    observed = latest_observations(observations)
     actual = observed.select("location_id", F.col("observed_date").alias("forecast_date"), *[F.col(c).alias(f"_{c}") for c in WEATHER_COLUMNS])
     pairs = F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).alias("forecast"), F.col(f"_{c}").alias("observed")) for c in WEATHER_COLUMNS])
     compared = forecasts.join(actual, ["location_id", "forecast_date"]).select(

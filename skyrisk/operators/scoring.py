@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyrisk.functions.risk import (
@@ -21,6 +21,11 @@ from skyrisk.operators.tasks import is_upcoming, with_exposure
 from skyrisk.schemas import MART_COLUMNS, TASK_COLUMNS
 
 
+def risk_score(hazard: Column, sensitivity: Column) -> Column:
+    """Hazard points weighed by a task's sensitivity, rounded down; NULL without a hazard."""
+    return F.floor(hazard * sensitivity / F.lit(100)).cast("int")
+
+
 def with_risk(weathered: DataFrame, as_of, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
     """Adds risk_status, weather_risk_score, weather_risk_label and scored_as_of.
 
@@ -39,10 +44,7 @@ def with_risk(weathered: DataFrame, as_of, model: RiskModel = DEFAULT_MODEL) ->
     df = df.withColumn("risk_status", status)
     score = (
         F.when(F.col("risk_status") == STATUS_NOT_SENSITIVE, F.lit(0))
-        .when(
-            F.col("risk_status") == STATUS_SCORED,
-            F.floor(F.col("hazard") * F.col("sensitivity") / F.lit(100)),
-        )
+        .when(F.col("risk_status") == STATUS_SCORED, risk_score(F.col("hazard"), F.col("sensitivity")))
         .cast("int")
     )
     return df.withColumns(
@@ -64,3 +66,29 @@ def score_tasks(tasks: DataFrame, locations: DataFrame, latest: DataFrame, as_of
     dated = with_exposure(with_local_dates(placed), model)
     weathered = attach_forecasts(dated, latest)
     return with_risk(weathered, as_of, model).select(*MART_COLUMNS)
+
+
+def reschedule_suggestions(mart: DataFrame, hazard: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
+    """For each task at medium or high risk, the next day its location's forecast makes it low risk.
+
+    ``hazard`` is ``location_day_hazard`` output. A location's forecast days form one short
+    list, so tasks join one row each however many days lie ahead. Tasks without a better
+    day keep NULL in both suggested columns.
+    """
+    risky = mart.filter(F.col("weather_risk_label").isin("medium", "high"))
+    day = F.struct("forecast_date", "hazard")
+    days = hazard.filter(F.col("hazard").isNotNull()).groupBy("location_id").agg(F.sort_array(F.collect_list(day)).alias("days"))
+
+    def better(d: Column) -> Column:
+        score = risk_score(d["hazard"], F.col("sensitivity"))
+        return (d["forecast_date"] > F.col("scheduled_local_date")) & (model.label(score) == "low")
+
+    found = risky.join(days, "location_id", "left").withColumn("day", F.get(F.filter("days", better), F.lit(0)))
+    return found.select(
+        "task_id",
+        "location_id",
+        "scheduled_local_date",
+        "weather_risk_score",
+        F.col("day.forecast_date").alias("suggested_date"),
+        risk_score(F.col("day.hazard"), F.col("sensitivity")).alias("suggested_score"),
+    )

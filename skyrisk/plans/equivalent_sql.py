@@ -103,17 +103,17 @@ def _latest_cte(as_of: str, name: str = "latest") -> str:
 def _points(col: str, a: str, b: str, c: str, up: bool = True) -> str:
     op = ">=" if up else "<="
     return (
-        f"CASE WHEN {col} IS NULL THEN NULL WHEN {col} {op} {c} THEN 100 WHEN {col} {op} {b} THEN 60 "
+        f"CASE WHEN {col} IS NULL OR isnan({col}) THEN NULL WHEN {col} {op} {c} THEN 100 WHEN {col} {op} {b} THEN 60 "
         f"WHEN {col} {op} {a} THEN 30 ELSE 0 END"
     )
 
 
-def _hazard_cte(source: str, name: str) -> str:
+def _hazard_cte(source: str, name: str, keys: str = "location_id, forecast_date") -> str:
     return f"""
 {name} AS (
   SELECT *, CASE WHEN rain_points IS NULL OR wind_points IS NULL OR heat_points IS NULL OR cold_points IS NULL
                  THEN NULL ELSE greatest(rain_points, wind_points, heat_points, cold_points) END AS hazard
-  FROM (SELECT location_id, forecast_date, precipitation_mm, wind_max_kmh, temp_max_c, temp_min_c,
+  FROM (SELECT {keys}, precipitation_mm, wind_max_kmh, temp_max_c, temp_min_c,
                {_points('precipitation_mm', '1', '5', '15')} AS rain_points,
                {_points('wind_max_kmh', '25', '40', '60')} AS wind_points,
                {_points('temp_max_c', '32', '36', '40')} AS heat_points,
@@ -449,3 +449,87 @@ FORECAST_ACCURACY_BY_LEAD_SQL = _BASE + """, observed AS (
 SELECT lead_days, variable, count(*) AS pairs, avg(forecast) AS mean_forecast, avg(observed) AS mean_observed,
   avg(abs(forecast - observed)) AS mean_absolute_error
 FROM compared WHERE isfinite(forecast) AND isfinite(observed) GROUP BY ALL"""
+
+
+RESCHEDULE_SUGGESTIONS_SQL = _MART + """, choices AS (
+  SELECT m.task_id, h.forecast_date, h.hazard * m.sensitivity // 100 AS score
+  FROM mart m JOIN hazard h ON h.location_id = m.location_id AND h.forecast_date > m.scheduled_local_date
+  WHERE h.hazard * m.sensitivity // 100 < 30)
+SELECT task_id, location_id, scheduled_local_date, weather_risk_score, forecast_date AS suggested_date, score AS suggested_score
+FROM mart LEFT JOIN choices USING (task_id) WHERE weather_risk_label IN ('medium', 'high')
+QUALIFY row_number() OVER (PARTITION BY task_id ORDER BY forecast_date) = 1"""
+
+_HISTORY = """
+history AS (
+  SELECT *, lead(state) OVER w AS next_state, lead(changed_at) OVER w AS next_at
+  FROM (SELECT DISTINCT * FROM task_state_changes WHERE changed_at IS NOT NULL)
+  WINDOW w AS (PARTITION BY task_id ORDER BY changed_at, change_id))"""
+_BOOKINGS = _with(
+    STAGING_CTES,
+    FORECAST_CTES,
+    _HISTORY,
+    """
+cutoffs AS (
+  SELECT unnest(generate_series(TIMESTAMPTZ '2026-10-18 06:00:00+00', TIMESTAMPTZ '2026-10-25 06:00:00+00', INTERVAL 24 HOUR)) AS as_of),
+known AS (
+  SELECT * FROM cutoffs JOIN parsed ON fetched_at <= as_of
+  QUALIFY row_number() OVER (PARTITION BY as_of, location_id, forecast_date ORDER BY fetched_at DESC, response_id DESC) = 1)""",
+    _hazard_cte("known", "hazard", "as_of, location_id, forecast_date"),
+    f"""
+booked AS (
+  SELECT c.as_of, t.task_id, t.category, t.location_id, b.scheduled_at, b.next_state, l.timezone,
+         CASE WHEN t.category IN {OUTDOOR} THEN 100 WHEN t.category IN {INDOOR} THEN 0 ELSE 50 END AS sensitivity
+  FROM cutoffs c JOIN history b ON b.changed_at <= c.as_of AND (b.next_at IS NULL OR b.next_at > c.as_of)
+  JOIN stg_tasks t ON t.task_id = b.task_id LEFT JOIN stg_locations l ON l.location_id = t.location_id
+  WHERE b.state = 'assigned' AND b.scheduled_at > c.as_of),
+scored AS (
+  SELECT b.*, CAST(CASE WHEN sensitivity = 0 THEN 0 ELSE hazard * sensitivity // 100 END AS INTEGER) AS weather_risk_score,
+         CASE WHEN weather_risk_score IS NULL THEN 'unknown' WHEN weather_risk_score >= 60 THEN 'high'
+              WHEN weather_risk_score >= 30 THEN 'medium' ELSE 'low' END AS weather_risk_label
+  FROM booked b LEFT JOIN hazard h ON h.as_of = b.as_of AND h.location_id = b.location_id
+    AND h.forecast_date = CAST(timezone(b.timezone, b.scheduled_at) AS DATE))""",
+)
+BACKTEST_RISK_LABELS_SQL = _BOOKINGS + """SELECT as_of, weather_risk_label, count(*) AS tasks,
+  count(*) FILTER (WHERE next_state = 'cancelled') AS cancelled, count(*) FILTER (WHERE next_state = 'assigned') AS moved,
+  count(*) FILTER (WHERE next_state = 'completed') AS completed,
+  count(*) FILTER (WHERE next_state IS NULL OR next_state NOT IN ('cancelled', 'assigned', 'completed')) AS other,
+  (cancelled + moved) / tasks AS disruption_rate
+FROM scored GROUP BY ALL"""
+CANCELLED_AFTER_HIGH_RISK_SQL = _BOOKINGS + """, first_high AS (
+  SELECT * FROM scored WHERE weather_risk_label = 'high' QUALIFY row_number() OVER (PARTITION BY task_id ORDER BY as_of) = 1)
+SELECT f.task_id, f.category, f.location_id, f.as_of AS first_high_at, f.scheduled_at, f.weather_risk_score,
+  min(c.changed_at) AS cancelled_at
+FROM first_high f JOIN task_state_changes c ON c.task_id = f.task_id AND c.state = 'cancelled' AND c.changed_at > f.as_of
+GROUP BY ALL"""
+HAZARD_THRESHOLD_CALIBRATION_SQL = _with(
+    STAGING_CTES,
+    _HISTORY,
+    """
+observed AS (
+  SELECT *, observed_date AS forecast_date FROM weather_observations
+  QUALIFY row_number() OVER (PARTITION BY location_id, observed_date ORDER BY recorded_at DESC NULLS LAST, observation_id DESC) = 1)""",
+    _hazard_cte("observed", "hazard"),
+) + f"""SELECT exposure, variable, points, count(*) AS bookings, count(*) FILTER (WHERE next_state <> 'completed') AS disrupted,
+  disrupted / bookings AS disruption_rate
+FROM (
+  SELECT b.next_state, v.variable, v.points,
+         CASE WHEN t.category IN {OUTDOOR} THEN 'outdoor' WHEN t.category IN {INDOOR} THEN 'indoor' ELSE 'mixed' END AS exposure
+  FROM history b JOIN stg_tasks t ON t.task_id = b.task_id JOIN stg_locations l ON l.location_id = t.location_id
+  JOIN hazard h ON h.location_id = l.location_id AND h.forecast_date = CAST(timezone(l.timezone, b.scheduled_at) AS DATE),
+  LATERAL (VALUES ('rain', h.rain_points), ('wind', h.wind_points), ('heat', h.heat_points), ('cold', h.cold_points)) v(variable, points)
+  WHERE b.state = 'assigned' AND b.next_state IN ('completed', 'cancelled', 'assigned'))
+WHERE points IS NOT NULL GROUP BY exposure, variable, points"""
+
+_OBJECTS = ("raw_tasks", "raw_locations", "stg_tasks", "stg_locations")
+_REPORTS = {
+    "risk_status_summary": RISK_STATUS_SUMMARY_SQL,
+    "risk_by_location_day": RISK_BY_LOCATION_DAY_SQL,
+    "risk_by_category": RISK_BY_CATEGORY_SQL,
+    "budget_at_risk": BUDGET_AT_RISK_SQL,
+    "country_daily_risk": COUNTRY_DAILY_RISK_SQL,
+}
+PUBLISH_WAREHOUSE_SQL = _MART + " UNION ALL ".join(
+    [f"SELECT '{n}' AS object_name, '{'view' if n.startswith('stg') else 'table'}' AS kind, count(*) AS rows FROM {n}" for n in _OBJECTS]
+    + ["SELECT 'raw_weather_forecast', 'table', count(*) FROM parsed", "SELECT 'task_risk_mart', 'table', count(*) FROM mart"]
+    + [f"SELECT '{name}', 'table', count(*) FROM ({sql})" for name, sql in _REPORTS.items()]
+)

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from skyrisk.functions.risk import DEFAULT_MODEL, RiskModel
 from skyrisk.functions.time import DEFAULT_AS_OF, instant, instant_lit
-from skyrisk.operators import approx, dedup, forecasts, places, quality, reports, synthetic, tasks
+from skyrisk.operators import approx, bookings, dedup, forecasts, places, quality, reports, scoring, synthetic, tasks
 from skyrisk.operators.scoring import score_tasks, with_risk
 from skyrisk.operators.forecasts import attach_forecasts as _attach_forecasts
 from skyrisk.operators.joins import left_join_spread
 from skyrisk.plans.inputs import Inputs
-from skyrisk.schemas import TASK_COLUMNS
+from skyrisk.schemas import TASK_COLUMNS, WEATHER_COLUMNS
 from skyrisk.sources.tables import read_table
 
 
@@ -280,20 +280,16 @@ def mart_row_check(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataF
 BACKFILL_CUTOFFS = tuple(f"2026-10-{day:02d} 06:00:00" for day in range(18, 26))
 
 
-def risk_backfill(inputs: Inputs, cutoffs, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
-    """Score every current task at each cut-off in one plan.
+def score_at_cutoffs(dated: DataFrame, inputs: Inputs, cutoffs, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
+    """Placed and dated tasks, one row per task and ``as_of``, scored with what was forecast by then.
 
-    Tasks and forecasts are staged once; both are expanded over the (few) cut-offs with
-    ``explode`` and matched on (cut-off, location, local date), so the work is that of
-    one scoring run per cut-off without re-reading or re-deduplicating anything.
+    Forecasts are staged once, expanded over the (few) cut-offs with ``explode`` and matched
+    on (cut-off, location, local date), so nothing is parsed again for each cut-off.
     """
-    cut_array = F.array(*[instant_lit(c) for c in cutoffs])
-    placed = places.with_local_dates(places.attach_locations(inputs.tasks.select(*TASK_COLUMNS), inputs.locations))
-    dated = tasks.with_exposure(placed, model).withColumn("as_of", F.explode(cut_array))
     last_cut = max(instant(c) for c in cutoffs)
     fc = (
         inputs.forecasts.filter(F.col("fetched_at") <= instant_lit(last_cut))
-        .withColumn("as_of", F.explode(cut_array))
+        .withColumn("as_of", F.explode(F.array(*[instant_lit(c) for c in cutoffs])))
         .filter(F.col("fetched_at") <= F.col("as_of"))
     )
     latest = dedup.latest_per_key(fc, ["as_of", "location_id", "forecast_date"], ["fetched_at", "response_id"])
@@ -301,7 +297,7 @@ def risk_backfill(inputs: Inputs, cutoffs, model: RiskModel = DEFAULT_MODEL) ->
         F.col("as_of").alias("_f_as_of"),
         F.col("location_id").alias("_f_location_id"),
         "forecast_date",
-        *["precipitation_mm", "wind_max_kmh", "temp_max_c", "temp_min_c"],
+        *WEATHER_COLUMNS,
     )
     weathered = left_join_spread(
         dated,
@@ -310,7 +306,14 @@ def risk_backfill(inputs: Inputs, cutoffs, model: RiskModel = DEFAULT_MODEL) ->
         ["_f_as_of", "_f_location_id", "forecast_date"],
         row_id="task_id",
     )
-    scored = with_risk(weathered, F.col("as_of"), model)
+    return with_risk(weathered, F.col("as_of"), model)
+
+
+def risk_backfill(inputs: Inputs, cutoffs, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
+    """Score every current task at each cut-off in one plan; tasks are placed once."""
+    placed = places.with_local_dates(places.attach_locations(inputs.tasks.select(*TASK_COLUMNS), inputs.locations))
+    dated = tasks.with_exposure(placed, model).withColumn("as_of", F.explode(F.array(*[instant_lit(c) for c in cutoffs])))
+    scored = score_at_cutoffs(dated, inputs, cutoffs, model)
     return scored.select("task_id", "as_of", "risk_status", "weather_risk_score", "weather_risk_label")
 
 
@@ -318,6 +321,42 @@ def risk_backfill_daily(spark: SparkSession, root: str, model: RiskModel = DEFAU
     return risk_backfill(Inputs(spark, root), BACKFILL_CUTOFFS, model)
 
 
+# -- what became of booked work -------------------------------------------------------------
+
+
+def score_bookings(inputs: Inputs, history: DataFrame, cutoffs=BACKFILL_CUTOFFS, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
+    """Upcoming work at each cut-off as it was booked then, with the risk it was given."""
+    booked = bookings.booked_at(history, inputs.tasks, cutoffs)
+    placed = places.with_local_dates(places.attach_locations(booked, inputs.locations))
+    return score_at_cutoffs(tasks.with_exposure(placed, model), inputs, cutoffs, model)
+
+
+def backtest_risk_labels(spark: SparkSession, root: str, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
+    """How many tasks of each label were then cancelled, moved or completed, per daily cut-off."""
+    history = bookings.task_history(read_table(spark, root, "task_state_changes"))
+    return bookings.label_outcomes(score_bookings(Inputs(spark, root), history, model=model))
+
+
+def cancelled_after_high_risk(spark: SparkSession, root: str, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
+    """Tasks cancelled after a daily cut-off had labelled them high risk."""
+    history = bookings.task_history(read_table(spark, root, "task_state_changes"))
+    return bookings.cancelled_after_high_risk(score_bookings(Inputs(spark, root), history, model=model), history)
+
+
+def hazard_threshold_calibration(spark: SparkSession, root: str, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
+    """Share of bookings disrupted at each hazard level of the observed weather."""
+    i = Inputs(spark, root)
+    history = bookings.task_history(read_table(spark, root, "task_state_changes"))
+    observations = read_table(spark, root, "weather_observations")
+    return bookings.hazard_threshold_calibration(history, i.tasks, i.locations, observations, model)
+
+
+def reschedule_suggestions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
+    """The next low-risk day for each task at medium or high risk."""
+    i = Inputs(spark, root)
+    return scoring.reschedule_suggestions(build_mart(i, as_of, model), forecasts.location_day_hazard(i.latest(as_of), model), model)
+
+
 # -- approximate dashboards ----------------------------------------------------------------
 
 

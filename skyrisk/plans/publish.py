@@ -7,6 +7,7 @@ rerun with the same inputs and leaves the same tables behind.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 from skyrisk.functions.risk import DEFAULT_MODEL, RiskModel
 from skyrisk.functions.time import DEFAULT_AS_OF, instant, instant_lit, utc_date
 from skyrisk.functions.zones import iana_zone_names
-from skyrisk.operators import forecasts, quality
+from skyrisk.operators import forecasts, quality, reports
 from skyrisk.operators.dedup import TASK_VERSION_ORDER
 from skyrisk.operators.reports import preview
 from skyrisk.operators.tasks import upcoming_tasks
@@ -64,8 +65,8 @@ def _sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def staging_view_sql(raw_tasks_path: str, raw_locations_path: str) -> dict[str, str]:
-    """SQL text of the two staging views, built from the same rules as the operators."""
+def staging_view_sql(raw_tasks: str, raw_locations: str) -> dict[str, str]:
+    """SQL text of the two staging views over the named relations, by the operators' own rules."""
     order = ", ".join(f"{c} DESC NULLS LAST" for c in TASK_VERSION_ORDER)
     cols = ", ".join(TASK_COLUMNS)
     zones = ", ".join(_sql_string(z) for z in iana_zone_names())
@@ -73,11 +74,11 @@ def staging_view_sql(raw_tasks_path: str, raw_locations_path: str) -> dict[str,
     return {
         "stg_tasks": (
             f"SELECT {cols} FROM (SELECT {cols}, row_number() OVER (PARTITION BY task_id ORDER BY {order}) AS _version_rank "
-            f"FROM {_parquet_ref(raw_tasks_path)} WHERE task_id IS NOT NULL) WHERE _version_rank = 1"
+            f"FROM {raw_tasks} WHERE task_id IS NOT NULL) WHERE _version_rank = 1"
         ),
         "stg_locations": (
             f"SELECT {loc_cols}, CASE WHEN timezone IN ({zones}) THEN timezone END AS timezone "
-            f"FROM {_parquet_ref(raw_locations_path)}"
+            f"FROM {raw_locations}"
         ),
     }
 
@@ -88,7 +89,7 @@ def publish_staging_views(spark: SparkSession, root: str) -> DataFrame:
     The views keep their SQL text, so each query re-reads the raw files. Publishing
     again replaces them. Returns each view's current row count.
     """
-    sql = staging_view_sql(tables.table_path(root, "raw_tasks"), tables.table_path(root, "raw_locations"))
+    sql = staging_view_sql(*[_parquet_ref(tables.table_path(root, name)) for name in ("raw_tasks", "raw_locations")])
     for name, body in sql.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {body}")
     counts = [
@@ -243,6 +244,63 @@ def daily_risk_run(
     return spark.createDataFrame(steps, "step string, rows bigint")
 
 
+# -- the whole warehouse --------------------------------------------------------------------------
+
+
+REPORTS = {
+    "risk_status_summary": reports.risk_status_summary,
+    "risk_by_location_day": reports.risk_by_location_day,
+    "risk_by_category": reports.risk_by_category,
+    "budget_at_risk": reports.budget_at_risk,
+    "country_daily_risk": reports.country_daily_risk,
+}
+
+
+def save_table(df: DataFrame, name: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Publish ``df`` as the catalog table ``schema.table``, replacing it; return the table.
+
+    The rows are complete before the old table goes. Each table has a folder of its own
+    under the warehouse, so a session whose catalog does not know it yet can replace it too.
+    """
+    spark = df.sparkSession
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.split('.')[0]}")
+    writer = materialize(df).write.mode("overwrite").format("parquet").option("path", output_path(spark, f"tables/{name}"))
+    (writer.partitionBy(*by) if by else writer).saveAsTable(name)
+    return spark.table(name)
+
+
+def publish_warehouse(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
+    """Publish every layer under a catalog name: raw tables, staging views, the mart and its reports.
+
+    Schema ``raw`` holds the tables as received and the parsed forecasts, ``staging`` the
+    views over them, ``marts`` the risk mart and the reports. Each layer reads the one
+    before from its stored tables, so response bodies are parsed once. Returns one row
+    per object: its name, kind and row count.
+    """
+    landed = Inputs(spark, root)
+    stored = Inputs(
+        spark,
+        raw_tasks=save_table(landed.raw_tasks, "raw.raw_tasks"),
+        raw_locations=save_table(landed.raw_locations, "raw.raw_locations"),
+        forecasts=save_table(landed.forecasts.hint("rebalance", "fetch_date"), "raw.raw_weather_forecast", by=("fetch_date",)),
+    )
+    published = {"raw.raw_tasks": "table", "raw.raw_locations": "table", "raw.raw_weather_forecast": "table"}
+    spark.sql("CREATE SCHEMA IF NOT EXISTS staging")
+    for name, body in staging_view_sql("raw.raw_tasks", "raw.raw_locations").items():
+        spark.sql(f"CREATE OR REPLACE VIEW staging.{name} AS {body}")
+        published[f"staging.{name}"] = "view"
+    mart = save_table(build_mart(stored, as_of, model), f"marts.{MART_TABLE}")
+    published[f"marts.{MART_TABLE}"] = "table"
+    for name, report in REPORTS.items():
+        save_table(report(mart), f"marts.{name}")
+        published[f"marts.{name}"] = "table"
+    counts = [
+        spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name.split(".")[1]).alias("object_name"), F.lit(kind).alias("kind"), "rows")
+        for name, kind in published.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def fetch_and_land(
     spark: SparkSession, root: str, transport, target: str, as_of=DEFAULT_AS_OF, backoff_s: float = 1.0
 ) -> DataFrame:

@@ -96,7 +96,7 @@ def duck_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("raw_tasks", "raw_locations", "forecast_responses", "weather_observations"):
+    for name in ("raw_tasks", "raw_locations", "forecast_responses", "weather_observations", "task_state_changes"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
