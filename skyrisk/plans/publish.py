@@ -22,7 +22,7 @@ from skyrisk.operators.reports import preview
 from skyrisk.operators.tasks import upcoming_tasks
 from skyrisk.plans.inputs import Inputs
 from skyrisk.plans.jobs import build_mart, quality_checks
-from skyrisk.schemas import DAILY_FORECAST, FORECAST_COLUMNS, LOCATION_COLUMNS, TASK_COLUMNS
+from skyrisk.schemas import DAILY_FORECAST, FORECAST_COLUMNS, FORECAST_RESPONSES, LOCATION_COLUMNS, TASK_COLUMNS
 from skyrisk.sources import tables
 from skyrisk.sources.forecast_service import fetch_forecasts, land_responses
 from skyrisk.sources.tables import materialize, output_path, replace_table, write_partitions
@@ -308,3 +308,27 @@ def fetch_and_land(
     i = Inputs(spark, root)
     requests = forecasts.forecast_requests(i.locations, upcoming_tasks(i.tasks, as_of), as_of)
     return land_responses(fetch_forecasts(requests, transport, backoff_s=backoff_s), target)
+
+
+def fetch_and_load_forecasts(
+    spark: SparkSession,
+    root: str,
+    transport,
+    landing: str,
+    as_of=DEFAULT_AS_OF,
+    forecast_path: str | None = None,
+    rejected_path: str | None = None,
+    backoff_s: float = 1.0,
+) -> DataFrame:
+    """One fetch run: request forecasts, add the responses to ``landing`` and load all that landed.
+
+    A location whose attempts all fail lands as a rejected response and stops nothing.
+    Returns the load's counts per fetch date.
+    """
+    fetch_and_land(spark, root, transport, landing, as_of, backoff_s)
+    landed = Inputs(spark, raw_locations=Inputs(spark, root).raw_locations, responses=spark.read.schema(FORECAST_RESPONSES).parquet(landing))
+    return store_forecasts(
+        landed.classified,
+        forecast_path or output_path(spark, FORECAST_TABLE),
+        rejected_path or output_path(spark, REJECTED_TABLE),
+    )
