@@ -28,10 +28,14 @@ SCORE_STATISTICS = ["symbol_share", "upper_share", "repeat_share", "letter_share
 
 
 def tokenized(docs: DataFrame) -> DataFrame:
-    """Ids and decoded text of each document as counts and digests."""
+    """Token ids of each document, with their count and digests of the ids and the decoded text.
+
+    ``ids`` are packed as little-endian unsigned 32-bit integers.
+    """
     coded = sentencepiece_codec.encode_texts(docs.select("doc_id", "text"), sentencepiece_codec.model_bytes())
     return coded.select(
         "doc_id",
+        "ids",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
@@ -39,8 +43,8 @@ def tokenized(docs: DataFrame) -> DataFrame:
 
 
 def token_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Every document encoded and decoded with the SentencePiece model in TOKENIZER_DIR."""
-    return tokenized(documents(spark, root, "doc_id", "text"))
+    """Every document encoded and decoded with the SentencePiece model in TOKENIZER_DIR, as counts and digests."""
+    return tokenized(documents(spark, root, "doc_id", "text")).drop("ids")
 
 
 def shared_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
-from skyrisk.llm import queries
+from skyrisk.llm import queries, sentencepiece_codec
 
 EVERY = [queries.token_ids, queries.near_duplicates, queries.quality_verdicts, queries.digest_likeness, queries.mixed_shards, queries.quality_scores, queries.source_mix, queries.languages]
 
@@ -26,3 +28,15 @@ def test_stages_keep_the_columns_and_survive_an_empty_table(spark):
         nothing = stage(spark, docs.limit(0), root)
         assert nothing.columns == docs.columns and nothing.count() == 0
     assert 0 < corpus_pipeline.run(spark, root).count()
+
+
+def test_the_pipeline_returns_the_token_ids(spark):
+    import sentencepiece
+
+    rows = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).collect()
+    sp = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_codec.model_bytes())
+    assert rows
+    for r in rows:
+        ids = np.frombuffer(r["ids"], "<u4").tolist()
+        assert len(ids) == r["n_tokens"] and (ids[0], ids[-1]) == (sp.bos_id(), sp.eos_id())
+        assert hashlib.sha256(sp.decode(ids).encode()).hexdigest() == r["decoded_sha256"]
