@@ -1,24 +1,22 @@
 """Upserting raw task batches into the deduplicated task table.
 
-Plain Parquet has no MERGE, so the table is partitioned by a hash bucket of task_id.
-A batch reads and rewrites only the buckets it touches: their stored rows and the batch's own
-latest versions go through the same top-1 deduplication, the result is checkpointed
-(cutting its lineage to the files it replaces) and written with dynamic partition
-overwrite. Merging the same batch twice leaves the same table.
+The table is partitioned by a hash bucket of task_id. A batch reads and rewrites only the
+buckets it touches: their stored rows and the batch's own latest versions go through the
+same top-1 deduplication and become part of the table's next version. Merging the same
+batch twice leaves the same table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from skyrisk.operators.dedup import TASK_VERSION_ORDER, latest_per_key, stg_tasks
-from skyrisk.schemas import RAW_TASKS, TASK_COLUMNS
-from skyrisk.sources.tables import materialize, write_partitions
+from skyrisk.schemas import TASK_COLUMNS
+from skyrisk.sources.tables import materialize
+from skyrisk.sources.versions import read_version, replace_all, replace_parts
 
 TASK_BUCKETS = 64
-BUCKETED_TASKS = T.StructType(RAW_TASKS.fields + [T.StructField("bucket", T.IntegerType())])
 
 
 def task_bucket(task_id: Column, buckets: int = TASK_BUCKETS) -> Column:
@@ -27,27 +25,24 @@ def task_bucket(task_id: Column, buckets: int = TASK_BUCKETS) -> Column:
 
 def write_task_table(tasks: DataFrame, path: str, buckets: int = TASK_BUCKETS) -> None:
     """Replace the table at ``path`` with deduplicated ``tasks``, partitioned by bucket."""
-    tasks.select(*TASK_COLUMNS).withColumn("bucket", task_bucket(F.col("task_id"), buckets)).write.mode(
-        "overwrite"
-    ).partitionBy("bucket").parquet(path)
+    replace_all(tasks.select(*TASK_COLUMNS).withColumn("bucket", task_bucket(F.col("task_id"), buckets)).hint("rebalance", "bucket"), path, by="bucket")
 
 
 def read_task_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(BUCKETED_TASKS).parquet(path)
+    return read_version(spark, path)
 
 
 def merge_raw_batch(spark: SparkSession, batch: DataFrame, path: str, buckets: int = TASK_BUCKETS) -> None:
     """Upsert raw task rows into the bucketed table at ``path``."""
     incoming = stg_tasks(batch).withColumn("bucket", task_bucket(F.col("task_id"), buckets))
     incoming = materialize(incoming)
-    # At most ``buckets`` small integers reach the driver. As a literal list they let the
-    # scan prune to the touched partitions; a join would scan the whole table.
+    # At most ``buckets`` small integers reach the driver; they name the partitions to read.
     touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
     if not touched:
         return
-    stored = read_task_table(spark, path).filter(F.col("bucket").isin(touched))
+    stored = read_version(spark, path, only={"bucket": touched})
     merged = latest_per_key(stored.unionByName(incoming), ["task_id"], TASK_VERSION_ORDER)
-    write_partitions(materialize(merged), path, ["bucket"])
+    replace_parts(merged.hint("rebalance", "bucket"), path, "bucket")
 
 
 def merge_task_batch(

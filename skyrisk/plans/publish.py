@@ -22,10 +22,11 @@ from skyrisk.operators.reports import preview
 from skyrisk.operators.tasks import upcoming_tasks
 from skyrisk.plans.inputs import Inputs
 from skyrisk.plans.jobs import build_mart, quality_checks
-from skyrisk.schemas import DAILY_FORECAST, FORECAST_COLUMNS, FORECAST_RESPONSES, LOCATION_COLUMNS, TASK_COLUMNS
+from skyrisk.schemas import FORECAST_COLUMNS, FORECAST_RESPONSES, LOCATION_COLUMNS, TASK_COLUMNS
 from skyrisk.sources import tables
 from skyrisk.sources.forecast_service import fetch_forecasts, land_responses
 from skyrisk.sources.tables import materialize, output_path, replace_table, write_partitions
+from skyrisk.sources.versions import read_version, store_version
 
 FORECAST_TABLE = "forecast_daily"
 REJECTED_TABLE = "forecast_rejected"
@@ -122,9 +123,9 @@ def store_forecasts(classified: DataFrame, forecast_path: str, rejected_path: st
     staged = materialize(classified.withColumn("fetch_date", utc_date("fetched_at")))
     parsed = forecasts.parse_forecasts(staged.drop("fetch_date"))
     days = staged.select("fetch_date").distinct()
-    write_partitions(parsed, forecast_path, ["fetch_date"], covered=days)
+    write_partitions(parsed, forecast_path, "fetch_date", covered=days)
     rejected = forecasts.rejected_responses(staged.drop("fetch_date")).withColumn("fetch_date", utc_date("fetched_at"))
-    write_partitions(rejected, rejected_path, ["fetch_date"], covered=days)
+    write_partitions(rejected, rejected_path, "fetch_date", covered=days)
     per_day = staged.groupBy("fetch_date").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_if(F.col("reason").isNull()).alias("good"),
@@ -148,7 +149,7 @@ def load_forecasts(
 
 
 def read_forecast_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(DAILY_FORECAST).parquet(path).select(*FORECAST_COLUMNS)
+    return read_version(spark, path).select(*FORECAST_COLUMNS)
 
 
 def reload_fetch_day(
@@ -170,7 +171,7 @@ def reload_fetch_day(
     day_inputs = Inputs(spark, raw_locations=i.raw_locations, responses=day)
     parsed = materialize(day_inputs.forecasts)
     day_only = spark.range(1).select(F.lit(fetch_day).cast("date").alias("fetch_date"))
-    write_partitions(parsed, path, ["fetch_date"], covered=day_only)
+    write_partitions(parsed, path, "fetch_date", covered=day_only)
     return read_forecast_table(spark, path).filter(F.col("fetch_date") == F.lit(fetch_day).cast("date"))
 
 
@@ -256,16 +257,21 @@ REPORTS = {
 }
 
 
-def save_table(df: DataFrame, name: str, by: tuple[str, ...] = ()) -> DataFrame:
+def save_table(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` as the catalog table ``schema.table``, replacing it; return the table.
 
-    The rows are complete before the old table goes. Each table has a folder of its own
-    under the warehouse, so a session whose catalog does not know it yet can replace it too.
+    The rows are stored in a new folder, to which the table's name then moves in one
+    step. Only where the columns have changed is the name dropped and made anew.
     """
     spark = df.sparkSession
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.split('.')[0]}")
-    writer = materialize(df).write.mode("overwrite").format("parquet").option("path", output_path(spark, f"tables/{name}"))
-    (writer.partitionBy(*by) if by else writer).saveAsTable(name)
+    folder = store_version(df, output_path(spark, f"tables/{name}"))
+    if spark.catalog.tableExists(name) and spark.table(name).schema == spark.read.parquet(folder).schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_string(folder)}")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=folder, source="parquet")
     return spark.table(name)
 
 
@@ -282,7 +288,7 @@ def publish_warehouse(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, model
         spark,
         raw_tasks=save_table(landed.raw_tasks, "raw.raw_tasks"),
         raw_locations=save_table(landed.raw_locations, "raw.raw_locations"),
-        forecasts=save_table(landed.forecasts.hint("rebalance", "fetch_date"), "raw.raw_weather_forecast", by=("fetch_date",)),
+        forecasts=save_table(landed.forecasts.hint("rebalance", "fetch_date").sortWithinPartitions("fetch_date"), "raw.raw_weather_forecast"),
     )
     published = {"raw.raw_tasks": "table", "raw.raw_locations": "table", "raw.raw_weather_forecast": "table"}
     spark.sql("CREATE SCHEMA IF NOT EXISTS staging")

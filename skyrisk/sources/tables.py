@@ -1,8 +1,9 @@
 """Typed reads, checked loads and replacing writes of Parquet tables.
 
-Tables live as Parquet folders. A job's default output folder is a subfolder of the
-session's ``spark.sql.warehouse.dir``, which on a cluster is shared storage. Every
-write replaces: reruns never accumulate rows.
+Input tables are plain Parquet folders. Published tables keep complete versions (see
+``versions``); their default folder is a subfolder of the session's
+``spark.sql.warehouse.dir``, which on a cluster is shared storage. Every write replaces:
+reruns never accumulate rows.
 """
 
 from __future__ import annotations
@@ -10,12 +11,12 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyrisk.schemas import FORECAST_RESPONSES, RAW_LOCATIONS, RAW_TASKS
+from skyrisk.sources.versions import replace_all, replace_parts
 
 
 class SchemaMismatch(ValueError):
@@ -62,8 +63,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Reliable, eager checkpoint: evaluates ``df`` once and cuts its lineage.
 
-    Used before a write that replaces a table the plan reads, and before a result is
-    read by several actions. The data survives executor loss.
+    Used before a result is read by several actions. The data survives executor loss.
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -74,50 +74,25 @@ def fresh_subdir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything is stored at ``path``; any other trouble with reading it is raised."""
-    try:
-        spark.read.schema("x int").parquet(path)
-        return True
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
-
-
 def replace_table(df: DataFrame, path: str, view_name: str | None = None) -> DataFrame:
-    """Overwrite the Parquet table at ``path``; optionally publish it as a temp view.
+    """Make ``df`` the next version of the table at ``path``; optionally publish it as a temp view.
 
-    ``df`` is evaluated in full before the old table is touched, so a failing plan leaves
-    that table as it was. Returns the table as read back from storage.
+    Until all rows are stored, readers keep the version before. Returns the new version.
     """
-    materialize(df).write.mode("overwrite").parquet(path)
-    out = df.sparkSession.read.parquet(path)
+    out = replace_all(df, path)
     if view_name:
         out.createOrReplaceTempView(view_name)
     return out
 
 
-def write_partitions(df: DataFrame, path: str, by: list[str], covered: DataFrame | None = None) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for.
+def write_partitions(df: DataFrame, path: str, by: str, covered: DataFrame | None = None) -> None:
+    """Replace only the partitions of ``path`` that ``df`` has rows for, in one step.
 
-    ``covered`` lists values of the one partition column that ``df`` speaks for: stored
+    ``covered`` lists values of the partition column that ``df`` speaks for: stored
     partitions among them without new rows are emptied.
     """
-    if covered is not None:
-        (column,) = by
-        gone = covered.select(column).distinct().join(df.select(column).distinct(), column, "left_anti")
-        stale = [r[0] for r in gone.filter(F.col(column).isNotNull()).select(F.col(column).cast("string")).collect()]
-        empty = df.drop(column).limit(0)
-        for part in (f"{path.rstrip('/')}/{column}={value}" for value in stale):
-            if table_exists(df.sparkSession, part):
-                empty.write.mode("overwrite").parquet(part)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*by)
-        .parquet(path)
-    )
+    values = None if covered is None else [r[0] for r in covered.select(by).distinct().collect()]
+    replace_parts(df, path, by, values)
 
 
 # -- schema checks -------------------------------------------------------------------
@@ -221,8 +196,7 @@ def load_location_seed(spark: SparkSession, csv_path: str, target: str) -> DataF
         .option("encoding", "UTF-8")
         .csv(csv_path)
     )
-    parsed = materialize(seed)
-    return replace_table(parsed, target, view_name="raw_locations")
+    return replace_table(seed, target, view_name="raw_locations")
 
 
 def write_location_seed(locations: DataFrame, csv_path: str) -> None:

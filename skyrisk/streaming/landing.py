@@ -11,7 +11,7 @@ from skyrisk.functions.time import MICROS_PER_HOUR, utc_hour
 from skyrisk.operators.forecasts import classify_responses, parse_forecasts, rejected_responses
 from skyrisk.operators.places import stg_locations
 from skyrisk.schemas import DAILY_FORECAST, FORECAST_COLUMNS, FORECAST_RESPONSES, REJECTED_RESPONSES
-from skyrisk.sources.tables import materialize, write_partitions
+from skyrisk.sources.tables import materialize
 
 BATCH_COLUMN = "landing_batch"
 
@@ -43,6 +43,14 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
         raise
 
 
+def write_batch(rows: DataFrame, path: str) -> None:
+    """Add a micro-batch's rows to a batch-partitioned store; a replayed batch replaces its own.
+
+    Spark moves the batch's finished partition into place, so readers see all of it or none.
+    """
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(path)
+
+
 def stream_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """The landing folder as a stream of raw response rows, one file per batch by default."""
     return (
@@ -114,8 +122,8 @@ def land_forecast_batch(
     )
     new = materialize(classified.join(fresh_ids, "response_id", "left_semi"))
     stamp = F.lit(batch_id).cast("bigint").alias(BATCH_COLUMN)
-    write_partitions(parse_forecasts(new).select(*FORECAST_COLUMNS, stamp), history_path, [BATCH_COLUMN])
-    write_partitions(rejected_responses(new).select("*", stamp), quarantine_path, [BATCH_COLUMN])
+    write_batch(parse_forecasts(new).select(*FORECAST_COLUMNS, stamp), history_path)
+    write_batch(rejected_responses(new).select("*", stamp), quarantine_path)
     return new
 
 
@@ -181,7 +189,7 @@ def stream_fetch_outcomes_hourly(
             F.coalesce(F.col("reason"), F.lit("ok")).alias("outcome"),
             F.lit(batch_id).cast("bigint").alias(BATCH_COLUMN),
         )
-        write_partitions(materialize(rows), outcomes_path, [BATCH_COLUMN])
+        write_batch(materialize(rows), outcomes_path)
 
     writer = stream_landing(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(per_batch)
     _run(writer, checkpoint)

@@ -1,47 +1,55 @@
 """Keeping the task risk mart current from a stream of landed forecast responses.
 
-The mart is stored partitioned by a hash bucket of location_id. It starts as a full
-build over the forecast history present at start-up. For each micro-batch:
+Three tables are partitioned by a hash bucket of location_id: the tasks, the latest
+forecast of each location and day, and the mart. The last two start as a full build over
+the forecast history present at start-up. For each micro-batch:
 
 1. its responses are landed once into the history and quarantine (``landing``);
-2. the locations with new good forecasts are the affected ones;
-3. tasks at those locations are rescored from the whole history of those locations,
-   so a late, older forecast never displaces a newer one;
-4. the buckets holding them are rewritten: rescored rows plus the bucket's other rows
-   copied unchanged. Only the touched buckets are read (partition pruning); buckets
-   without affected locations are neither read nor written.
-
-Task or location changes need a full rebuild (start with a fresh mart folder).
+2. its forecasts are merged into the latest ones, where a late, older forecast never
+   displaces a newer one; the locations it has forecasts for are the affected ones;
+3. tasks at those locations are rescored;
+4. the buckets holding them are replaced: rescored rows plus the bucket's other rows
+   unchanged. Buckets without affected locations are neither read nor written.
+
+So a batch reads the same amount however long the history has grown, and each table moves
+to its next version in one step: a run that dies anywhere is repeated from the checkpoint
+and loses no rows. Task or location changes need a full rebuild (a fresh mart folder).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from skyrisk.functions.risk import DEFAULT_MODEL, RiskModel
-from skyrisk.functions.time import DEFAULT_AS_OF, instant_lit
-from skyrisk.operators.dedup import stg_tasks
-from skyrisk.operators.forecasts import latest_forecasts
+from skyrisk.functions.time import DEFAULT_AS_OF, instant, instant_lit
+from skyrisk.operators.dedup import latest_per_key, stg_tasks
+from skyrisk.operators.forecasts import latest_forecasts, parse_forecasts
 from skyrisk.operators.places import stg_locations
 from skyrisk.operators.scoring import score_tasks
 from skyrisk.schemas import FORECAST_COLUMNS, MART_COLUMNS
-from skyrisk.sources.tables import materialize, table_exists, write_partitions
+from skyrisk.sources.tables import fresh_subdir, materialize
+from skyrisk.sources.versions import read_version, replace_all, replace_parts, versions
 from skyrisk.streaming.landing import HISTORY_SCHEMA, _run, land_forecast_batch, read_store, stream_landing
 
 MART_BUCKETS = 64
+BUCKET = "location_bucket"
 
 
 def location_bucket(location_id: Column, buckets: int = MART_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(F.coalesce(location_id, F.lit(""))), F.lit(buckets)).cast("int")
 
 
-def _scored_for(spark: SparkSession, path: str, schema: T.StructType, as_of) -> bool:
+def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
+    """Rows with their bucket, clustered by it: few files per bucket, more where a hot location bloats it."""
+    return df.withColumn(BUCKET, location_bucket(F.col("location_id"), buckets)).hint("rebalance", BUCKET)
+
+
+def _scored_for(spark: SparkSession, path: str, as_of) -> bool:
     """Whether the stored mart exists and was scored for ``as_of``; an empty one is rebuilt."""
-    if not table_exists(spark, path):
+    if not versions(spark, path):
         return False
-    same = spark.read.schema(schema).parquet(path).select(F.col("scored_as_of") == instant_lit(as_of)).first()
+    same = read_version(spark, path).select(F.col("scored_as_of") == instant_lit(as_of)).first()
     return same is not None and bool(same[0])
 
 
@@ -61,47 +69,37 @@ def refresh_risk_stream(
 ) -> DataFrame:
     """Run the refresh over all landed files not yet committed; return the final mart.
 
-    A mart stored for another ``as_of`` is first rebuilt from the stored forecasts.
+    A mart stored for another ``as_of`` is first rebuilt from the stored forecasts. The
+    latest forecasts are kept beside the mart, in a folder of their own per ``as_of``.
     """
-    tasks = materialize(stg_tasks(raw_tasks))
+    tasks_path = fresh_subdir(spark, "tasks-by-location")
+    latest_path = f"{mart_path.rstrip('/')}-forecasts/{instant(as_of):%Y%m%dT%H%M%S}"
+    tasks = replace_all(_bucketed(stg_tasks(raw_tasks), buckets), tasks_path, by=BUCKET)
     locations = materialize(stg_locations(raw_locations))
 
-    stored_forecasts = read_store(spark, history_path, HISTORY_SCHEMA).select(*FORECAST_COLUMNS)
-    initial = score_tasks(tasks, locations, latest_forecasts(stored_forecasts, as_of), as_of, model)
-    initial = initial.withColumn("location_bucket", location_bucket(F.col("location_id"), buckets))
-    if not _scored_for(spark, mart_path, initial.schema, as_of):
-        (
-            initial.hint("rebalance", "location_bucket")
-            .write.mode("overwrite")
-            .partitionBy("location_bucket")
-            .parquet(mart_path)
-        )
+    if not _scored_for(spark, mart_path, as_of):
+        history = read_store(spark, history_path, HISTORY_SCHEMA).select(*FORECAST_COLUMNS)
+        latest = replace_all(_bucketed(latest_forecasts(history, as_of), buckets), latest_path, by=BUCKET)
+        replace_all(_bucketed(score_tasks(tasks, locations, latest, as_of, model), buckets), mart_path, by=BUCKET)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         new = land_forecast_batch(spark, batch, batch_id, locations, history_path, quarantine_path)
-        affected = materialize(new.filter(F.col("reason").isNull()).select("location_id").distinct())
-        # At most ``buckets`` small integers reach the driver. As a literal list they let the
-        # mart scan prune to the touched partitions; a join would scan the whole mart.
-        touched = sorted(
-            r[0] for r in affected.select(location_bucket(F.col("location_id"), buckets)).distinct().collect()
-        )
-        if not touched:
+        known = parse_forecasts(new).filter(F.col("fetched_at") <= instant_lit(as_of)).select(*FORECAST_COLUMNS)
+        known = materialize(known.withColumn(BUCKET, location_bucket(F.col("location_id"), buckets)))
+        # At most ``buckets`` small integers reach the driver; they name the partitions to read.
+        touched = {BUCKET: sorted(r[0] for r in known.select(BUCKET).distinct().collect())}
+        if not touched[BUCKET]:
             return
-        history = read_store(spark, history_path, HISTORY_SCHEMA).select(*FORECAST_COLUMNS)
-        latest = latest_forecasts(history.join(affected, "location_id", "left_semi"), as_of)
-        rescored = score_tasks(tasks.join(affected, "location_id", "left_semi"), locations, latest, as_of, model)
-        rescored = rescored.withColumn("location_bucket", location_bucket(F.col("location_id"), buckets))
-        kept = (
-            spark.read.schema(initial.schema)
-            .parquet(mart_path)
-            .filter(F.col("location_bucket").isin(touched))
-            .join(affected, "location_id", "left_anti")
-        )
-        # Cluster rows by bucket so a touched bucket is rewritten as few files, not one per
-        # task; rebalance (unlike repartition) lets AQE split a bucket a hot location bloats.
-        merged = kept.unionByName(rescored).hint("rebalance", "location_bucket")
-        write_partitions(materialize(merged), mart_path, ["location_bucket"])
+        competing = read_version(spark, latest_path, only=touched).unionByName(known)
+        newest = latest_per_key(competing, ["location_id", "forecast_date"], ["fetched_at", "response_id"])
+        replace_parts(newest.hint("rebalance", BUCKET), latest_path, BUCKET)
+
+        affected = known.select("location_id").distinct()
+        at_affected = [read_version(spark, p, only=touched).join(affected, "location_id", "left_semi") for p in (tasks_path, latest_path)]
+        rescored = score_tasks(at_affected[0], locations, at_affected[1], as_of, model)
+        kept = read_version(spark, mart_path, only=touched).drop(BUCKET).join(affected, "location_id", "left_anti")
+        replace_parts(_bucketed(kept.unionByName(rescored), buckets), mart_path, BUCKET)
 
     writer = stream_landing(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(per_batch)
     _run(writer, checkpoint)
-    return spark.read.schema(initial.schema).parquet(mart_path).select(*MART_COLUMNS)
+    return read_version(spark, mart_path).select(*MART_COLUMNS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyrisk.plans.merge import TASK_BUCKETS, merge_raw_batch, read_task_table, write_task_table
 from skyrisk.schemas import RAW_TASKS, TASK_COLUMNS
-from skyrisk.sources.tables import table_exists
+from skyrisk.sources.versions import versions
 from skyrisk.streaming.landing import _run
 
 
@@ -23,7 +23,7 @@ def stream_latest_tasks(
     A version older than the stored one never replaces it and a repeat changes nothing,
     because each merge is the same top-1 deduplication over stored and incoming rows.
     """
-    if not table_exists(spark, table_path):
+    if not versions(spark, table_path):
         write_task_table(spark.createDataFrame([], RAW_TASKS), table_path, buckets)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:

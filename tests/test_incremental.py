@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from skyrisk.functions.time import instant_lit
@@ -11,6 +12,8 @@ from skyrisk.operators.dedup import stg_tasks
 from skyrisk.plans import jobs, publish
 from skyrisk.plans.merge import merge_raw_batch, merge_task_batch, read_task_table
 from skyrisk.schemas import MART_COLUMNS, TASK_COLUMNS
+from skyrisk.sources import versions as table_versions
+from skyrisk.sources.versions import read_version, versions
 from skyrisk.streaming.landing import read_quarantine, stream_fetch_outcomes_hourly, stream_forecast_landing
 from skyrisk.streaming.refresh import refresh_risk_stream
 from skyrisk.streaming.tasks import stream_latest_tasks
@@ -168,3 +171,27 @@ def test_unseen_ids_bounded_by_fetch_span_equals_plain_anti_join(spark, scratch_
     assert span is not None
     got = unseen_ids(spark, batch.select("response_id"), [(store, HISTORY_SCHEMA, "fetched_at", 1)], 2, span)
     assert sorted(r.response_id for r in got.collect()) == [5, 6, 7]
+
+
+@pytest.mark.parametrize("dies_at", [1, 2])
+def test_refresh_that_dies_while_writing_loses_no_rows(spark, scratch_dir, monkeypatch, dies_at):
+    responses = spark.read.parquet(f"{root()}/forecast_responses.parquet")
+    raw_tasks = spark.read.parquet(f"{root()}/raw_tasks.parquet")
+    locations = spark.read.parquet(f"{root()}/raw_locations.parquet")
+    landing, *paths = [os.path.join(scratch_dir, x) for x in ("landing", "mart", "hist", "quar", "ckpt")]
+    append_batches(responses, landing, 2, order_col="landed_at")
+    publish_version, calls = table_versions.publish, []
+
+    def dying(spark, path, schema, parts):
+        if path.startswith(paths[0]) and versions(spark, path):
+            calls.append(path)
+            if len(calls) == dies_at:  # the rows are stored, the switch never happens
+                raise OSError("stopped")
+        return publish_version(spark, path, schema, parts)
+
+    monkeypatch.setattr(table_versions, "publish", dying)
+    with pytest.raises(Exception):
+        refresh_risk_stream(spark, landing, raw_tasks, locations, *paths)
+    assert read_version(spark, paths[0]).count() == stg_tasks(raw_tasks).count()
+    final = refresh_risk_stream(spark, landing, raw_tasks, locations, *paths)
+    assert as_set(final, MART_COLUMNS) == as_set(jobs.build_mart(jobs.Inputs(spark, root())), MART_COLUMNS)

@@ -10,6 +10,7 @@ from skyrisk.functions.time import DEFAULT_AS_OF, instant
 from skyrisk.plans import jobs, publish
 from skyrisk.plans.inputs import Inputs
 from skyrisk.schemas import MART_COLUMNS
+from skyrisk.sources.versions import read_version
 from tests.conftest import data_root, sf_dir
 
 
@@ -50,11 +51,11 @@ def test_daily_run_writes_what_the_parts_compute(spark, scratch_dir):
     assert list(counts) == ["load_forecasts", "task_risk_mart", "quality_report"]
 
     direct = jobs.build_mart(Inputs(spark, root), DEFAULT_AS_OF)
-    written = spark.read.parquet(paths["mart"])
+    written = read_version(spark, paths["mart"])
     assert counts["task_risk_mart"] == written.count() == direct.count()
     assert rows(written, MART_COLUMNS) == rows(direct, MART_COLUMNS)
     assert counts["quality_report"] == 10
-    stored = spark.read.parquet(paths["forecasts"]).count()
+    stored = read_version(spark, paths["forecasts"]).count()
     assert stored == Inputs(spark, root).forecasts.count()
 
 

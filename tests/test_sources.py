@@ -13,6 +13,7 @@ from skyrisk.plans.publish import staging_view_sql
 from skyrisk.schemas import RAW_LOCATIONS
 from skyrisk.sources import tables
 from skyrisk.sources.forecast_service import fetch_forecasts
+from skyrisk.sources.versions import read_version
 from tests.builders import location, locations_df, task, tasks_df, utc
 from tests.conftest import sf_dir
 
@@ -35,7 +36,7 @@ def test_load_raw_tasks_replaces_and_checks_types(spark, scratch_dir):
     spark.read.parquet(src).withColumn("budget", F.col("budget").cast("string")).write.parquet(bad)
     with pytest.raises(tables.SchemaMismatch):
         tables.load_raw_tasks(spark, [bad], target)
-    assert spark.read.parquet(target).count() == again
+    assert read_version(spark, target).count() == again
 
 
 def test_location_seed_round_trip_and_failures(spark, scratch_dir):
@@ -61,7 +62,7 @@ def test_location_seed_round_trip_and_failures(spark, scratch_dir):
         *RAW_LOCATIONS.fieldNames()).write.option("header", True).csv(text)
     with pytest.raises(Exception):
         tables.load_location_seed(spark, text, target)
-    assert spark.read.parquet(target).count() == 3
+    assert read_version(spark, target).count() == 3
 
 
 class ScriptedTransport:
