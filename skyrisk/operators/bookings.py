@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from skyrisk.functions.risk import DEFAULT_MODEL, RiskModel
 from skyrisk.functions.time import instant_lit
+from skyrisk.operators.asof import asof_join
 from skyrisk.operators.dedup import latest_per_key
 from skyrisk.operators.forecasts import with_hazard
 from skyrisk.operators.places import attach_locations, with_local_dates
+from skyrisk.operators.scoring import with_risk
 from skyrisk.operators.tasks import with_exposure
 from skyrisk.schemas import WEATHER_COLUMNS
 
@@ -32,6 +34,36 @@ def task_history(changes: DataFrame) -> DataFrame:
     )
 
 
+def task_periods(changes: DataFrame, tasks: DataFrame) -> DataFrame:
+    """One row per period in which a task kept its state and schedule, without gaps or overlaps.
+
+    Every task starts open and unscheduled, with no ``valid_from``. Of changes at the same
+    time the last one counts; a change that alters neither value starts no period. Changes
+    of tasks that ``tasks`` lacks are left out. All steps share one shuffle on task_id.
+    """
+    of_task = Window.partitionBy("task_id")
+    in_order = of_task.orderBy(F.col("valid_from").asc_nulls_first(), F.col("change_id").asc_nulls_first())
+    timed = changes.filter(F.col("changed_at").isNotNull()).select(
+        "task_id", "state", "scheduled_at", F.col("changed_at").alias("valid_from"), "change_id", F.lit(False).alias("start")
+    )
+    starts = tasks.select(
+        "task_id", F.lit("open").alias("state"), F.lit(None).cast("timestamp").alias("scheduled_at"),
+        F.lit(None).cast("timestamp").alias("valid_from"), F.lit(None).cast("bigint").alias("change_id"), F.lit(True).alias("start"),
+    )
+    known = timed.unionByName(starts).withColumns({"known": F.first("start").over(in_order), "next": F.lead("valid_from").over(in_order)})
+    counted = known.filter(F.col("known") & ~F.col("next").eqNullSafe(F.col("valid_from")))
+    value = F.struct("state", "scheduled_at")
+    altered = counted.withColumn("before", F.lag(value).over(in_order)).filter(~value.eqNullSafe(F.col("before")))
+    return altered.select(
+        "task_id",
+        F.row_number().over(in_order).cast("int").alias("period"),
+        "state",
+        "scheduled_at",
+        "valid_from",
+        F.lead("valid_from").over(in_order).alias("valid_to"),
+    )
+
+
 def holds_at(moment: Column) -> Column:
     """Whether a row of ``task_history`` is the task's last change at or before ``moment``."""
     return (F.col("changed_at") <= moment) & (F.col("next_at").isNull() | (F.col("next_at") > moment))
@@ -53,6 +85,39 @@ def booked_at(history: DataFrame, tasks: DataFrame, cutoffs) -> DataFrame:
     )
 
 
+def dated_bookings(history: DataFrame, tasks: DataFrame, locations: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
+    """Every booking of ``history`` with its task's place and exposure and its own local work date."""
+    booked = history.filter((F.col("state") == "assigned") & F.col("scheduled_at").isNotNull())
+    placed = attach_locations(booked.join(tasks.select("task_id", "category", "location_id"), "task_id"), locations)
+    return with_exposure(with_local_dates(placed), model)
+
+
+def with_forecast_at(dated: DataFrame, forecasts: DataFrame, at: str) -> DataFrame:
+    """Adds the weather forecast for each row's place and work date that was known at its own time ``at``."""
+    day = forecasts.select("location_id", F.col("forecast_date").alias("scheduled_local_date"), "fetched_at", "response_id", *WEATHER_COLUMNS)
+    known = asof_join(dated, day, ["location_id", "scheduled_local_date"], at, "fetched_at", "_forecast", ties=["response_id"])
+    return known.select(
+        "*", F.col("_forecast.fetched_at").alias("forecast_fetched_at"), *[F.col(f"_forecast.{c}").alias(c) for c in WEATHER_COLUMNS]
+    ).drop("_forecast")
+
+
+def score_bookings_when_made(
+    history: DataFrame, tasks: DataFrame, locations: DataFrame, forecasts: DataFrame, model: RiskModel = DEFAULT_MODEL
+) -> DataFrame:
+    """Every booking scored with the forecast known when it was made, beside what became of it."""
+    known = with_forecast_at(dated_bookings(history, tasks, locations, model), forecasts, "changed_at")
+    scored = with_risk(known, F.col("changed_at"), model)
+    outcome = (
+        F.when(F.col("next_state").isin("completed", "cancelled"), F.col("next_state"))
+        .when(F.col("next_state") == "assigned", "moved")
+        .otherwise("other")
+    )
+    return scored.select(
+        "change_id", "task_id", F.col("changed_at").alias("booked_at"), "scheduled_at", "forecast_fetched_at",
+        "risk_status", "weather_risk_score", "weather_risk_label", outcome.alias("outcome"),
+    )
+
+
 def label_outcomes(scored: DataFrame) -> DataFrame:
     """Per cut-off and risk label: what the tasks' next changes were, and the share disrupted."""
 

@@ -70,8 +70,7 @@ def classify_responses(responses: DataFrame, locations: DataFrame) -> DataFrame:
     ``body_timezone``, ``is_json_object``, ``reason`` and, for good responses only,
     ``n_days`` and ``daily``, the zipped daily arrays of JSON values.
     """
-    zones = locations.select("location_id", F.col("timezone").alias("location_timezone"))
-    r = distinct_responses(responses).join(zones, "location_id", "left")
+    r = responses.select(*RESPONSE_COLUMNS)
     # The parser stops after the first value. Inside an array, text behind the object is an
     # error or one more element, so only a body that is one whole object passes.
     r = evaluate_once(r, "_doc", F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("\n,null]"))))
@@ -85,7 +84,10 @@ def classify_responses(responses: DataFrame, locations: DataFrame) -> DataFrame:
         _daily_array(WIRE_TIME).alias("_time"),
         *[_daily_array(w).alias(f"_{c}") for c, w in WIRE_FIELDS.items()],
     )
-    r = evaluate_once(r, "_parts", parts).select("*", "_parts.*").drop("_parts")
+    # Bodies are read where they lie: only what they hold goes on to the shuffles below.
+    r = evaluate_once(r, "_parts", parts).select("*", "_parts.*").drop("_parts", "_doc", "body")
+    zones = locations.select("location_id", F.col("timezone").alias("location_timezone"))
+    r = r.dropDuplicates(["response_id"]).join(zones, "location_id", "left")
     n_days = F.size(F.col("_time"))
     ragged = F.lit(False)
     for c in WIRE_FIELDS:
@@ -111,7 +113,7 @@ def classify_responses(responses: DataFrame, locations: DataFrame) -> DataFrame:
     return (
         r.withColumn("reason", reason)
         .withColumns({"n_days": F.when(good, n_days), "daily": F.when(good, days)})
-        .drop("_doc", "_time", "body", *[f"_{c}" for c in WIRE_FIELDS])
+        .drop("_time", *[f"_{c}" for c in WIRE_FIELDS])
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,16 +58,19 @@ def with_risk(weathered: DataFrame, as_of, model: RiskModel = DEFAULT_MODEL) ->
     )
 
 
-def score_tasks(tasks: DataFrame, locations: DataFrame, latest: DataFrame, as_of, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
+def score_tasks(
+    tasks: DataFrame, locations: DataFrame, latest: DataFrame, as_of, model: RiskModel = DEFAULT_MODEL, carry: Sequence[str] = ()
+) -> DataFrame:
     """The mart: one row per deduplicated task with place, local date, weather and risk.
 
     ``tasks`` is ``stg_tasks`` output, ``locations`` is ``stg_locations`` output and
-    ``latest`` is ``latest_forecasts(as_of)`` output.
+    ``latest`` is ``latest_forecasts(as_of)`` output. ``carry`` names further columns of
+    ``tasks`` to keep.
     """
-    placed = attach_locations(tasks.select(*TASK_COLUMNS), locations)
+    placed = attach_locations(tasks.select(*TASK_COLUMNS, *carry), locations)
     dated = with_exposure(with_local_dates(placed), model)
     weathered = attach_forecasts(dated, latest)
-    return with_risk(weathered, as_of, model).select(*MART_COLUMNS)
+    return with_risk(weathered, as_of, model).select(*MART_COLUMNS, *carry)
 
 
 def reschedule_suggestions(mart: DataFrame, hazard: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:

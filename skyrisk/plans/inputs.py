@@ -29,6 +29,7 @@ class Inputs:
         raw_locations: DataFrame | None = None,
         responses: DataFrame | None = None,
         forecasts: DataFrame | None = None,
+        classified: DataFrame | None = None,
     ):
         self.spark = spark
         self.root = root
@@ -36,6 +37,7 @@ class Inputs:
         self._raw_locations = raw_locations
         self._responses = responses
         self._forecasts = forecasts
+        self._classified = classified
 
     def _read(self, name: str) -> DataFrame:
         if self.root is None:
@@ -64,7 +66,7 @@ class Inputs:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return classify_responses(self.responses, self.locations)
+        return self._classified if self._classified is not None else classify_responses(self.responses, self.locations)
 
     @cached_property
     def forecasts(self) -> DataFrame:

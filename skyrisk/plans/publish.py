@@ -117,10 +117,10 @@ LOAD_SUMMARY = T.StructType(
 def store_forecasts(classified: DataFrame, forecast_path: str, rejected_path: str) -> DataFrame:
     """Write parsed rows and rejects, both partitioned by fetch date; return per-day counts.
 
-    Only the fetch dates present in ``classified`` are replaced. Responses are classified
-    once and checkpointed, so the writes and the summary never re-parse bodies.
+    Only the fetch dates present in ``classified`` are replaced. It is read several times:
+    pass it checkpointed, so that the writes and the summary never parse a body again.
     """
-    staged = materialize(classified.withColumn("fetch_date", utc_date("fetched_at")))
+    staged = classified.withColumn("fetch_date", utc_date("fetched_at"))
     parsed = forecasts.parse_forecasts(staged.drop("fetch_date"))
     days = staged.select("fetch_date").distinct()
     write_partitions(parsed, forecast_path, "fetch_date", covered=days)
@@ -136,12 +136,18 @@ def store_forecasts(classified: DataFrame, forecast_path: str, rejected_path: st
 
 
 def load_forecasts(
-    spark: SparkSession, root: str, forecast_path: str | None = None, rejected_path: str | None = None
+    spark: SparkSession,
+    root: str,
+    forecast_path: str | None = None,
+    rejected_path: str | None = None,
+    classified: DataFrame | None = None,
 ) -> DataFrame:
-    """Parse all landed responses into the forecast table and quarantine the rejects."""
-    i = Inputs(spark, root)
+    """Parse all landed responses into the forecast table and quarantine the rejects.
+
+    ``classified`` passes on responses of ``root`` that are already classified and stored.
+    """
     summary = store_forecasts(
-        i.classified,
+        materialize(Inputs(spark, root).classified) if classified is None else classified,
         forecast_path or output_path(spark, FORECAST_TABLE),
         rejected_path or output_path(spark, REJECTED_TABLE),
     )
@@ -217,9 +223,11 @@ def run_quality_checks(checks: dict[str, DataFrame]) -> DataFrame:
     return report.withColumn("passed", F.col("failures") == 0)
 
 
-def quality_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
-    """Run the ten checks and write the report table, replacing it."""
-    report = run_quality_checks(quality_checks(Inputs(spark, root), as_of))
+def quality_report(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None, classified: DataFrame | None = None
+) -> DataFrame:
+    """Run the ten checks and write the report table, replacing it (``classified`` as in ``load_forecasts``)."""
+    report = run_quality_checks(quality_checks(Inputs(spark, root, classified=classified), as_of))
     return replace_table(report, target or output_path(spark, QUALITY_TABLE), view_name=QUALITY_TABLE)
 
 
@@ -235,12 +243,14 @@ def daily_risk_run(
     """Load forecasts, rebuild the mart from the forecast table, then the quality report.
 
     Steps run in order; an exception in one stops the later ones and leaves the tables
-    already written. Returns one row per step with the rows it returned.
+    already written. Bodies are parsed once, for all steps. Returns one row per step with
+    the rows it returned.
     """
     forecast_path = forecast_path or output_path(spark, FORECAST_TABLE)
-    summary = load_forecasts(spark, root, forecast_path, rejected_path)
+    classified = materialize(Inputs(spark, root).classified)
+    summary = load_forecasts(spark, root, forecast_path, rejected_path, classified)
     mart = task_risk_mart(spark, root, as_of, mart_path, forecast_path=forecast_path)
-    report = quality_report(spark, root, as_of, report_path)
+    report = quality_report(spark, root, as_of, report_path, classified)
     steps = [("load_forecasts", summary.count()), ("task_risk_mart", mart.count()), ("quality_report", report.count())]
     return spark.createDataFrame(steps, "step string, rows bigint")
 
@@ -334,7 +344,7 @@ def fetch_and_load_forecasts(
     fetch_and_land(spark, root, transport, landing, as_of, backoff_s)
     landed = Inputs(spark, raw_locations=Inputs(spark, root).raw_locations, responses=spark.read.schema(FORECAST_RESPONSES).parquet(landing))
     return store_forecasts(
-        landed.classified,
+        materialize(landed.classified),
         forecast_path or output_path(spark, FORECAST_TABLE),
         rejected_path or output_path(spark, REJECTED_TABLE),
     )

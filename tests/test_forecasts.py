@@ -87,3 +87,10 @@ def test_latest_and_revisions(spark):
     revisions = sorted((str(r.forecast_date), r.lead_days, r.precipitation_change) for r in forecast_revisions(parsed).collect())
     # Responses 2 and 3 share a fetch time: only the greater id (3) counts.
     assert revisions == [("2026-10-24", 0, 3.0), ("2026-10-24", 0, 5.0), ("2026-10-25", 1, 3.0), ("2026-10-25", 1, 5.0)]
+
+
+def test_no_body_is_shuffled(spark):
+    classified = classify(spark, [response(1, text=body()), response(1, text=body())])
+    for df in (parse_forecasts(classified), rejected_responses(classified)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert "first(location_id" in plan and "first(body" not in plan
