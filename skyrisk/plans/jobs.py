@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from skyrisk.functions.risk import DEFAULT_MODEL, RiskModel
 from skyrisk.functions.time import DEFAULT_AS_OF, instant, instant_lit
-from skyrisk.operators import approx, bookings, dedup, forecasts, places, quality, reports, scoring, synthetic, tasks
+from skyrisk.operators import approx, bookings, dedup, disruption, forecasts, places, quality, reports, scoring, synthetic, tasks
 from skyrisk.operators.scoring import score_tasks, with_risk
 from skyrisk.operators.forecasts import attach_forecasts as _attach_forecasts
 from skyrisk.operators.joins import left_join_spread
 from skyrisk.plans.inputs import Inputs
 from skyrisk.schemas import TASK_COLUMNS, WEATHER_COLUMNS
-from skyrisk.sources.tables import read_table
+from skyrisk.sources.tables import materialize, read_table
 
 
 def build_mart(inputs: Inputs, as_of=DEFAULT_AS_OF, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
@@ -351,6 +351,20 @@ def hazard_threshold_calibration(spark: SparkSession, root: str, model: RiskMode
     return bookings.hazard_threshold_calibration(history, i.tasks, i.locations, observations, model)
 
 
+def score_bookings_when_made(spark: SparkSession, root: str, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
+    """Each booking with the risk known when it was made and what became of it."""
+    i = Inputs(spark, root)
+    history = bookings.task_history(read_table(spark, root, "task_state_changes"))
+    return bookings.score_bookings_when_made(history, i.tasks, i.locations, i.forecasts, model)
+
+
+def predict_disruption(spark: SparkSession, root: str, as_of="2026-11-01 06:00:00", model: RiskModel = DEFAULT_MODEL) -> DataFrame:
+    """Probability that each pending booking is cancelled or moved, learned from past bookings."""
+    i = Inputs(spark, root)
+    changes = read_table(spark, root, "task_state_changes")
+    return disruption.predict_disruption(changes, i.tasks, i.locations, materialize(i.forecasts), as_of, model=model)
+
+
 def reschedule_suggestions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
     """The next low-risk day for each task at medium or high risk."""
     i = Inputs(spark, root)

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from skyrisk.functions.risk import DEFAULT_MODEL, RiskModel
 from skyrisk.functions.time import DEFAULT_AS_OF, instant, instant_lit, utc_date
 from skyrisk.functions.zones import iana_zone_names
-from skyrisk.operators import forecasts, quality, reports
+from skyrisk.operators import bookings, forecasts, quality, reports
 from skyrisk.operators.dedup import TASK_VERSION_ORDER
 from skyrisk.operators.reports import preview
 from skyrisk.operators.tasks import upcoming_tasks
@@ -26,7 +26,7 @@ from skyrisk.schemas import FORECAST_COLUMNS, FORECAST_RESPONSES, LOCATION_COLUM
 from skyrisk.sources import tables
 from skyrisk.sources.forecast_service import fetch_forecasts, land_responses
 from skyrisk.sources.tables import materialize, output_path, replace_table, write_partitions
-from skyrisk.sources.versions import read_version, store_version
+from skyrisk.sources.versions import read_version, store_version, versions
 
 FORECAST_TABLE = "forecast_daily"
 REJECTED_TABLE = "forecast_rejected"
@@ -206,6 +206,23 @@ def task_risk_mart(
     return write_mart(mart, target or output_path(spark, MART_TABLE))
 
 
+def task_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write every task's periods of equal state and schedule, replacing the table; returns it."""
+    periods = bookings.task_periods(tables.read_table(spark, root, "task_state_changes"), Inputs(spark, root).tasks)
+    return replace_table(periods, target or output_path(spark, "task_history"), view_name="task_history")
+
+
+def mart_version_report(spark: SparkSession, path: str) -> DataFrame:
+    """One row per complete version of the mart at ``path``: its instant, tasks and label counts."""
+
+    def counted(number: int) -> DataFrame:
+        labels = [F.count_if(F.col("weather_risk_label") == label).alias(label) for label in ("high", "medium", "low", "unknown")]
+        rows = read_version(spark, path, number)
+        return rows.agg(F.max("scored_as_of").alias("scored_as_of"), F.count("*").alias("tasks"), *labels).select(F.lit(number).alias("version"), "*")
+
+    return reduce(DataFrame.unionByName, map(counted, versions(spark, path)))
+
+
 def preview_mart(spark: SparkSession, root: str, n: int = 10, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The first n rows of the published mart in task-id order."""
     return preview(task_risk_mart(spark, root, as_of), n)

@@ -93,4 +93,4 @@ def test_no_body_is_shuffled(spark):
     classified = classify(spark, [response(1, text=body()), response(1, text=body())])
     for df in (parse_forecasts(classified), rejected_responses(classified)):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
-        assert "first(location_id" in plan and "first(body" not in plan
+        assert "first(location_id" in plan and "first(body#" not in plan
