@@ -16,6 +16,8 @@ from skyrisk.llm import (
     repeated_passages,
     sentencepiece_codec,
     simhash,
+    threshold_clusters,
+    toxic_lexicon,
 )
 from skyrisk.llm.common import documents, held_out, stored
 from skyrisk.llm.text_stats import RATIOS, share, text_counts
@@ -131,3 +133,25 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     profiles = language_profiles.fit_profiles(docs.filter(~held_out("doc_id")))
     found = docs.select("doc_id", held_out("doc_id").alias("held_out"), language_profiles.language(profiles).alias("_found"))
     return found.select("doc_id", "held_out", "_found.*")
+
+
+#: Labelled documents that the toxicity lexicon learns from, at most; chosen by a hash of their id.
+LABELLED_TEXTS = 20_000
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, by a lexicon learned from labelled ones."""
+    docs = documents(spark, root, "doc_id", "text")
+    labels = read_table(spark, root, "labels").select("doc_id", F.col("toxic").alias("label")).filter(~held_out("doc_id")).dropna()
+    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_TEXTS)
+    # The labelled side never has more than LABELLED_TEXTS short rows, so it may be broadcast.
+    lexicon = toxic_lexicon.fit_lexicon(docs.join(F.broadcast(chosen), "doc_id"))
+    scored = docs.select("doc_id", held_out("doc_id").alias("held_out"), toxic_lexicon.toxicity(lexicon).alias("_found"))
+    return scored.select("doc_id", "held_out", "_found.score", (F.col("_found.score") >= 0.3).cast("int").alias("predicted"), "_found.hits")
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster and distance of every embedding of 64 components."""
+    found = threshold_clusters.cluster(read_table(spark, root, "embeddings"), "vec_id", "embedding", dims=64)
+    digest = F.sha2(F.array_join("centroid", ","), 256)
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
