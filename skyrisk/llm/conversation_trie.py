@@ -15,15 +15,18 @@ from hashlib import sha256
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyrisk.llm.common import WORD, stored
 
 BLOCK_TURNS = 4
 ROOT = b""
 BLOCK_SCHEMA = "conv_id bigint, depth bigint, start binary, end binary, last boolean, paths array<binary>, words array<bigint>"
-SCHEMA = to_arrow_schema(T.StructType.fromDDL(BLOCK_SCHEMA))
+SCHEMA = pa.schema(
+    {
+        "conv_id": pa.int64(), "depth": pa.int64(), "start": pa.binary(), "end": pa.binary(), "last": pa.bool_(),
+        "paths": pa.list_(pa.binary()), "words": pa.list_(pa.int64()),
+    }
+)
 
 
 def turn_keys(turns: DataFrame) -> DataFrame:
