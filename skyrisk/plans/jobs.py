@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyrisk.functions.risk import DEFAULT_MODEL, RiskModel
 from skyrisk.functions.time import DEFAULT_AS_OF, instant, instant_lit
-from skyrisk.operators import approx, bookings, dedup, disruption, forecasts, places, quality, reports, scoring, synthetic, tasks
+from skyrisk.operators import approx, blending, bookings, dedup, disruption, forecasts, nearby, places, quality, reports, scoring, synthetic, tasks
 from skyrisk.operators.scoring import score_tasks, with_risk
 from skyrisk.operators.forecasts import attach_forecasts as _attach_forecasts
 from skyrisk.operators.joins import left_join_spread
@@ -371,6 +371,36 @@ def reschedule_suggestions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     return scoring.reschedule_suggestions(build_mart(i, as_of, model), forecasts.location_day_hazard(i.latest(as_of), model), model)
 
 
+def blend_forecasts(spark: SparkSession, root: str, as_of="2026-11-01 06:00:00") -> DataFrame:
+    """Weather of the days after ``as_of``, blended from all forecasts by how right they have proved."""
+    forecasts_known = materialize(Inputs(spark, root).forecasts)
+    return blending.blend_forecasts(forecasts_known, read_table(spark, root, "weather_observations"), as_of)
+
+
+# -- places near each other ------------------------------------------------------------------
+
+
+def hazard_areas(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, min_hazard: int = 60, max_km: float = 25.0, model: RiskModel = DEFAULT_MODEL
+) -> DataFrame:
+    """Neighbouring places with dangerous weather on one day, merged into areas, with the work they hit."""
+    i = Inputs(spark, root)
+    stored = Inputs(spark, raw_tasks=i.raw_tasks, raw_locations=i.raw_locations, forecasts=materialize(i.forecasts))
+    hazard = forecasts.location_day_hazard(stored.latest(as_of), model)
+    by_day = reports.risk_by_location_day(build_mart(stored, as_of, model))
+    return nearby.hazard_areas(hazard, i.locations, by_day, min_hazard, max_km)
+
+
+def score_from_nearby_forecasts(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, max_km: float = 50.0, model: RiskModel = DEFAULT_MODEL
+) -> DataFrame:
+    """Upcoming tasks without a forecast, scored with that of the nearest place that has one."""
+    i = Inputs(spark, root)
+    latest = materialize(i.latest(as_of))
+    mart = score_tasks(i.tasks, i.locations, latest, as_of, model)
+    return nearby.score_from_nearby(mart, forecasts.location_day_hazard(latest, model), i.locations, max_km, model)
+
+
 # -- approximate dashboards ----------------------------------------------------------------
 
 

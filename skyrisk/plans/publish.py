@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from skyrisk.functions.risk import DEFAULT_MODEL, RiskModel
 from skyrisk.functions.time import DEFAULT_AS_OF, instant, instant_lit, utc_date
 from skyrisk.functions.zones import iana_zone_names
-from skyrisk.operators import bookings, forecasts, quality, reports
+from skyrisk.operators import activity, bookings, forecasts, quality, reports
 from skyrisk.operators.dedup import TASK_VERSION_ORDER
 from skyrisk.operators.reports import preview
 from skyrisk.operators.tasks import upcoming_tasks
@@ -212,6 +212,12 @@ def task_history(spark: SparkSession, root: str, target: str | None = None) -> D
     return replace_table(periods, target or output_path(spark, "task_history"), view_name="task_history")
 
 
+def active_tasks_rolling(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Tasks changed per day, week and four weeks, counted from daily summaries that this job stores."""
+    daily = activity.add_daily_activity(tables.read_table(spark, root, "task_state_changes"), target or output_path(spark, "daily_activity"))
+    return activity.rolling_activity(daily)
+
+
 def mart_version_report(spark: SparkSession, path: str) -> DataFrame:
     """One row per complete version of the mart at ``path``: its instant, tasks and label counts."""
 
@@ -335,11 +341,16 @@ def publish_warehouse(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, model
 
 
 def fetch_and_land(
-    spark: SparkSession, root: str, transport, target: str, as_of=DEFAULT_AS_OF, backoff_s: float = 1.0
+    spark: SparkSession, root: str, transport, target: str, as_of=DEFAULT_AS_OF, backoff_s: float = 1.0, addresses: DataFrame | None = None
 ) -> DataFrame:
-    """Request a forecast for every location with upcoming work and store the responses once."""
+    """Request a forecast for every location with upcoming work and store the responses once.
+
+    ``addresses`` (``location_id``, ``url``) names places with a service address of their own.
+    """
     i = Inputs(spark, root)
     requests = forecasts.forecast_requests(i.locations, upcoming_tasks(i.tasks, as_of), as_of)
+    if addresses is not None:
+        requests = requests.join(addresses, "location_id", "left")
     return land_responses(fetch_forecasts(requests, transport, backoff_s=backoff_s), target)
 
 
@@ -352,13 +363,14 @@ def fetch_and_load_forecasts(
     forecast_path: str | None = None,
     rejected_path: str | None = None,
     backoff_s: float = 1.0,
+    addresses: DataFrame | None = None,
 ) -> DataFrame:
     """One fetch run: request forecasts, add the responses to ``landing`` and load all that landed.
 
     A location whose attempts all fail lands as a rejected response and stops nothing.
     Returns the load's counts per fetch date.
     """
-    fetch_and_land(spark, root, transport, landing, as_of, backoff_s)
+    fetch_and_land(spark, root, transport, landing, as_of, backoff_s, addresses)
     landed = Inputs(spark, raw_locations=Inputs(spark, root).raw_locations, responses=spark.read.schema(FORECAST_RESPONSES).parquet(landing))
     return store_forecasts(
         materialize(landed.classified),

@@ -20,9 +20,12 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyrisk.sources.tables import materialize
+from skyrisk.sources.versions import table_exists
+
 FORECAST_URL = "https://api.open-meteo.com/v1/forecast"
 # Daily variables requested, in the order they are stored.
 DAILY_VARIABLES = ("precipitation_sum", "wind_speed_10m_max", "temperature_2m_max", "temperature_2m_min")
@@ -91,6 +94,7 @@ def fetch_forecasts(
     """One response row per forecast request row (see ``forecast_requests``).
 
     Requests are spread over ``concurrency`` tasks, which also caps how many are open at once.
+    Where ``requests`` has a column ``url``, its value is the service address for that request.
     """
     transport = transport or HttpTransport()
     _ship_by_value(type(transport).__module__)
@@ -105,7 +109,7 @@ def fetch_forecasts(
                 status = body = error = None
                 tries = 0
                 for tries in range(1, attempts + 1):
-                    status, body, error = transport.get(url, params, timeout_s)
+                    status, body, error = transport.get(getattr(row, "url", None) or url, params, timeout_s)
                     if not _retryable(status) or tries == attempts:
                         break
                     _time.sleep(backoff_s * (2 ** (tries - 1)))
@@ -147,3 +151,41 @@ def land_responses(fetched: DataFrame, path: str) -> DataFrame:
     )
     landed.write.mode("append").parquet(path)
     return spark.read.parquet(path).filter(F.col("landed_at") == F.lit(now))
+
+
+ANSWERS = f"{FETCH_SCHEMA}, run int"
+
+
+def read_answers(spark: SparkSession, path: str) -> DataFrame:
+    """Final answers stored so far by ``fetch_in_groups``; none where nothing is stored yet."""
+    return spark.read.schema(ANSWERS).parquet(path) if table_exists(spark, path) else spark.createDataFrame([], ANSWERS)
+
+
+def fetch_in_groups(requests: DataFrame, path: str, transport=None, groups: int = 16, **calling) -> Iterator[int]:
+    """Fetch what the answers at ``path`` lack, group by group; yields each group's number once its answers are stored.
+
+    A request whose final answer is stored, an error or timeout included, is never sent again,
+    so a run that stopped anywhere is finished by another one. At most the group under way
+    at the stop is repeated. ``run`` numbers the runs that stored something, from 1. Requests
+    are told apart by ``location_id`` and ``fetched_at``; ``calling`` goes to ``fetch_forecasts``.
+    """
+    spark, key = requests.sparkSession, ["location_id", "fetched_at"]
+    answered = read_answers(spark, path)
+    run = 1 + (answered.agg(F.max("run")).first()[0] or 0)
+    open_requests = materialize(requests.join(answered.select(*key), key, "left_anti").withColumn("_hash", F.xxhash64(*key).cast("double")))
+    low, high = open_requests.agg(F.min("_hash"), F.max("_hash")).first()
+    if low is None:
+        return
+    # Groups of equal hash ranges: about equally large, and the first and the last are never empty.
+    group = F.least(F.coalesce(F.width_bucket("_hash", F.lit(low), F.lit(high), F.lit(groups)), F.lit(1)), F.lit(groups))
+    for number in range(1, groups + 1):
+        own = open_requests.filter(group == number).drop("_hash")
+        fetch_forecasts(own, transport, **calling).withColumn("run", F.lit(run)).write.mode("append").parquet(path)
+        yield number
+
+
+def fetch_remaining(requests: DataFrame, path: str, transport=None, groups: int = 16, **calling) -> DataFrame:
+    """Run ``fetch_in_groups`` to its end; return all stored answers."""
+    for _ in fetch_in_groups(requests, path, transport, groups, **calling):
+        pass
+    return read_answers(requests.sparkSession, path)

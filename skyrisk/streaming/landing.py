@@ -33,7 +33,7 @@ OUTCOME_SCHEMA = _with_batch(
 )
 
 
-def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_store(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """A batch-partitioned store; an empty or missing folder reads as no rows."""
     try:
         return spark.read.schema(schema).parquet(path)
