@@ -8,6 +8,7 @@ with the greatest penalty for one that the profile lacks. The nearest profile wi
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 
 from skyrisk.llm.common import text_function
 
-NOT_LETTER = re.compile(r"[\W\d_]+")
+#: Numbers of every kind, such as superscripts, fractions and Roman numerals, are word characters but no letters.
+NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
+NOT_LETTER = re.compile(rf"[\W_{NUMBERS}]+")
 LONGEST = 3
 BITS = 21  # of a code point; three fit a 64-bit integer
 
