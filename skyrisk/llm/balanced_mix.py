@@ -115,4 +115,5 @@ def with_copies(documents: DataFrame, plan: DataFrame, seed: int = 29) -> DataFr
     """
     own = plan.select(F.col("source").alias("_source"), "source_size", "target", "whole", "more_to")
     joined = order(documents, seed).join(own, F.col("source").eqNullSafe(F.col("_source")))
-    return joined.withColumn("copies", (F.col("whole") + (F.col("_u") <= F.col("more_to")).cast("int")).cast("int")).drop("_u", "_source", "whole", "more_to")
+    copies = F.col("whole") + (F.col("_u") <= F.col("more_to")).cast("int")
+    return joined.withColumn("copies", F.least(copies, F.lit(MOST_COPIES)).cast("int")).drop("_u", "_source", "whole", "more_to")

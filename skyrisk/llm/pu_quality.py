@@ -10,14 +10,17 @@ gradient and curvature over all rows on Spark; only those sums reach the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyrisk.llm.common import text_function
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -101,7 +104,75 @@ def fit(rows: DataFrame, names: list[str], prior: float, steps: int = 12, ridge:
     return QualityModel(names, centre.tolist(), scale.tolist(), weights.tolist(), prior)
 
 
-def estimated_prior(labelled: DataFrame, label: str = "quality") -> float:
-    """Share of good texts among the labelled ones, kept off 0 and 1; one half without labels."""
-    found = labelled.agg(F.avg(F.col(label).cast("double")).alias("share")).first()["share"]
-    return min(max(0.5 if found is None else found, 0.02), 0.98)
+def estimated_prior(rows: DataFrame, score: Column, bins: int = 200, least: float = 0.5) -> float:
+    """The greatest share of good texts that the unlabelled rows can hold.
+
+    Whatever part of the scores one looks at, unlabelled texts have at least the prior times the
+    trusted texts' share in it. The bound is read at the top scores that hold ``least`` or
+    more of the trusted texts, where few bad ones blur it. One half without either group.
+    """
+    place = F.least(F.floor(score * bins), F.lit(bins - 1)).cast("int").alias("bin")
+    counts = np.zeros((2, bins))
+    for r in rows.groupBy("positive", place).count().collect():
+        counts[r["positive"], r["bin"]] = r["count"]
+    if not counts.sum(axis=1).all():
+        return 0.5
+    unlabelled, trusted = np.cumsum(counts[:, ::-1], axis=1) / counts.sum(axis=1, keepdims=True)
+    bound = (unlabelled[trusted >= least] / trusted[trusted >= least]).min()
+    return float(np.clip(bound, 0.02, 0.98))
+
+
+#: Words are told apart by a hash with this many values.
+WORD_BUCKETS = 1 << 16
+
+
+def word_buckets(text: str) -> np.ndarray:
+    words = text.lower().encode("utf-8", "replace").split()
+    return np.fromiter(map(crc32, words), np.int64, len(words)) % WORD_BUCKETS
+
+
+def learn_words(texts: DataFrame) -> np.ndarray:
+    """For each bucket of words, the log ratio of its share in trusted and in all texts.
+
+    ``texts`` has ``text`` and ``trusted``. Each text weighs the same, whatever its length, and
+    rare words say little. Tasks add up their own texts, so the shuffle and the driver get
+    two numbers for each bucket and task at most.
+    """
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, seen = np.zeros((2, WORD_BUCKETS)), np.zeros(2)
+        for batch in batches:
+            for text, trusted in zip(*batch.columns):
+                if len(own := word_buckets(text.as_py() or "")):
+                    share = np.bincount(own, minlength=WORD_BUCKETS) / len(own) if len(own) > 2000 else None
+                    for group in (0, 1) if trusted.as_py() else (0,):
+                        seen[group] += 1
+                        if share is None:
+                            np.add.at(sums[group], own, 1 / len(own))
+                        else:
+                            sums[group] += share
+        for group in (0, 1):
+            used = np.flatnonzero(sums[group])
+            places, values = np.append(used, -1), np.append(sums[group][used], seen[group])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(places), group)), pa.array(places), pa.array(values)], ["group", "place", "value"])
+
+    total = np.zeros((2, WORD_BUCKETS + 1))
+    for r in texts.select("text", "trusted").mapInArrow(partial, "group long, place long, value double").groupBy("group", "place").agg(F.sum("value").alias("value")).collect():
+        total[r["group"], r["place"]] = r["value"]
+    if not total[:, -1].all():
+        return np.zeros(WORD_BUCKETS)
+    every, trusted = total[:, :-1] / total[:, -1:] + 1 / WORD_BUCKETS
+    return np.round(np.log(trusted / every), 6)
+
+
+def word_evidence(weights: np.ndarray, text: Column | str = "text") -> Column:
+    """Struct with ``word_evidence``, the mean weight of a text's words; 0 for NULL and empty texts."""
+
+    def make() -> Callable[[str], tuple]:
+        def of(text: str) -> tuple:
+            own = word_buckets(text)
+            return (float(weights[own].mean()) if len(own) else 0.0,)
+
+        return of
+
+    return text_function(make, "word_evidence double")(text)

@@ -26,7 +26,7 @@ from skyrisk.sources.tables import read_table
 #: What the quality rules may test: ratios that do not drift with a text's length.
 RULE_STATISTICS = ["symbol_share", "upper_share", "repeat_share", "dup_lines"]
 #: What the quality classifier weighs.
-SCORE_STATISTICS = ["symbol_share", "upper_share", "repeat_share", "letter_share", "chars_per_word"]
+SCORE_STATISTICS = ["symbol_share", "upper_share", "repeat_share", "letter_share", "chars_per_word", "word_evidence"]
 
 
 def tokenized(docs: DataFrame) -> DataFrame:
@@ -107,14 +107,26 @@ def mixed_shards(spark: SparkSession, root: str) -> DataFrame:
     return sharded.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source")
 
 
+#: Trusted texts that word weights are learned from, at most; chosen by a hash of their id.
+TRUSTED_TEXTS = 50_000
+
+
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each document is of good quality, learned from positives and unlabelled text."""
-    counted = with_ratios(counts(documents(spark, root, "doc_id", "text"))).withColumn("held_out", held_out("doc_id"))
-    labels = read_table(spark, root, "labels").select("doc_id", "quality").filter(~held_out("doc_id")).dropna()
-    learning = counted.filter("not held_out").select("doc_id", *SCORE_STATISTICS)
-    trusted = learning.join(labels.filter("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    rows = learning.withColumn("positive", F.lit(0)).union(trusted.withColumn("positive", F.lit(1))).drop("doc_id")
-    model = pu_quality.fit(stored(rows, "quality-rows"), SCORE_STATISTICS, pu_quality.estimated_prior(labels))
+    docs = documents(spark, root, "doc_id", "text")
+    good = read_table(spark, root, "labels").filter((F.col("quality") == 1) & ~held_out("doc_id")).select("doc_id").distinct()
+    chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_TEXTS).withColumn("trusted", F.lit(True))
+    # Words are learned from one half of the texts and their use from the other: a text seems trusted to the words it taught.
+    for_words = F.xxhash64(F.lit("words"), "doc_id") % 2 == 0
+    # The trusted side never has more than TRUSTED_TEXTS ids, so it may be broadcast.
+    words = pu_quality.learn_words(docs.filter(~held_out("doc_id") & for_words).join(F.broadcast(chosen), "doc_id", "left"))
+    read = docs.select("doc_id", text_counts("text").alias("_counts"), pu_quality.word_evidence(words).alias("_words"))
+    counted = with_ratios(stored(read.select("doc_id", "_counts.*", "_words.*"), "text-counts")).withColumn("held_out", held_out("doc_id"))
+    learning = counted.filter(~F.col("held_out") & ~for_words).select("doc_id", *SCORE_STATISTICS)
+    rows = learning.withColumn("positive", F.lit(0)).union(learning.join(good, "doc_id", "left_semi").withColumn("positive", F.lit(1))).drop("doc_id")
+    rows = stored(rows, "quality-rows")
+    first = pu_quality.fit(rows, SCORE_STATISTICS, prior=0.5)
+    model = pu_quality.fit(rows, SCORE_STATISTICS, pu_quality.estimated_prior(rows, first.score()))
     scored = counted.select("doc_id", "held_out", model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
