@@ -9,8 +9,10 @@ reruns never accumulate rows.
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
+from urllib.parse import unquote
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -153,6 +155,33 @@ def source_schema_check(spark: SparkSession, tables: dict[str, DataFrame]) -> Da
 # -- loads ----------------------------------------------------------------------------
 
 
+def one_file_per_schema(spark: SparkSession, files: list[str]) -> list[str]:
+    """The first of ``files`` for each distinct Parquet schema among them.
+
+    ``files`` are addresses as ``DataFrame.inputFiles`` gives them. Tasks read the files'
+    footers. A file in storage that Arrow cannot open counts as a schema of its own.
+    """
+
+    def schemas(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs, parquet
+
+        def schema(file: str) -> str:
+            try:
+                storage, path = fs.FileSystem.from_uri(file.replace("s3a://", "s3://", 1))
+                with storage.open_input_file(path) as opened:
+                    # The first line names the object, not the schema.
+                    return str(parquet.read_metadata(opened).schema).split("\n", 1)[1]
+            except (OSError, ValueError):
+                return file
+
+        for batch in batches:
+            yield batch.assign(schema=batch["file"].map(schema))
+
+    listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(max(1, min(len(files), spark.sparkContext.defaultParallelism * 4)))
+    found = listed.mapInPandas(schemas, "file string, schema string").groupBy("schema").agg(F.min("file").alias("file"))
+    return sorted(row["file"] for row in found.collect())
+
+
 def load_raw_tasks(spark: SparkSession, paths: list[str], target: str) -> DataFrame:
     """Load task files into the raw tasks table at ``target``, replacing it.
 
@@ -160,10 +189,9 @@ def load_raw_tasks(spark: SparkSession, paths: list[str], target: str) -> DataFr
     is written; extra columns are ignored. Rows are kept as they came, repeats included,
     and several files are concatenated. Returns the loaded table.
     """
-    files = [f for p in paths for f in spark.read.parquet(p).inputFiles()]
-    # Spark takes a folder's schema from one file, so the others' footers are read as well.
-    with ThreadPoolExecutor(16) as pool:
-        list(pool.map(lambda f: require_columns(spark.read.parquet(f), RAW_TASKS, f), files))
+    # Spark takes a folder's schema from one file, so the others' are compared with the declared one as well.
+    for file in one_file_per_schema(spark, [f for p in paths for f in spark.read.parquet(p).inputFiles()]):
+        require_columns(spark.read.parquet(unquote(file)), RAW_TASKS, file)
     frames = [require_columns(spark.read.parquet(p), RAW_TASKS, p) for p in paths]
     combined = frames[0]
     for f in frames[1:]:

@@ -39,6 +39,25 @@ def test_load_raw_tasks_replaces_and_checks_types(spark, scratch_dir):
     assert read_version(spark, target).count() == again
 
 
+def test_one_odd_file_among_many_stops_the_load(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "many files")
+    rows = tasks_df(spark, [task(f"T{i}") for i in range(30)])
+    rows.repartition(12).write.parquet(folder)
+    files = spark.read.parquet(folder).inputFiles()
+    assert len(files) > 8 and tables.one_file_per_schema(spark, files) == [min(files)]
+    assert tables.one_file_per_schema(spark, ["nowhere://a", "nowhere://b"]) == ["nowhere://a", "nowhere://b"]
+    target = os.path.join(scratch_dir, "loaded")
+    assert tables.load_raw_tasks(spark, [folder], target).count() == 30
+    for odd in (rows.drop("budget"), rows.withColumn("budget", F.col("budget").cast("string"))):
+        other = os.path.join(scratch_dir, f"odd-{len(odd.columns)}")
+        rows.repartition(5).write.parquet(other)
+        odd.coalesce(1).write.mode("append").parquet(other)
+        assert len(tables.one_file_per_schema(spark, spark.read.parquet(other).inputFiles())) == 2
+        with pytest.raises(tables.SchemaMismatch):
+            tables.load_raw_tasks(spark, [other], target)
+    assert read_version(spark, target).count() == 30
+
+
 def test_location_seed_round_trip_and_failures(spark, scratch_dir):
     # Made-up places with awkward strings for the test.
     rows = [
