@@ -64,7 +64,7 @@ def request_params(lat: float, lng: float, timezone: str, forecast_days: int) ->
     }
 
 
-def _ship_by_value(transport_module: str) -> None:
+def ship_by_value(transport_module: str) -> None:
     """Pickle this module's and the transport's code by value for the executors.
 
     The calls run in executor Python workers, which then need neither this package nor
@@ -82,6 +82,21 @@ def _retryable(status) -> bool:
     return status is None or status == 429 or status >= 500
 
 
+def answer(transport, lat: float, lng: float, timezone: str, forecast_days: int, url: str, attempts: int, timeout_s: float, backoff_s: float) -> dict:
+    """The outcome of one request after up to ``attempts`` tries."""
+    import time
+
+    params = request_params(lat, lng, timezone, int(forecast_days))
+    status = body = error = None
+    tries = 0
+    for tries in range(1, attempts + 1):
+        status, body, error = transport.get(url, params, timeout_s)
+        if not _retryable(status) or tries == attempts:
+            break
+        time.sleep(backoff_s * (2 ** (tries - 1)))
+    return {"http_status": status, "attempts": tries, "body": body, "error": error if status != 200 else None}
+
+
 def fetch_forecasts(
     requests: DataFrame,
     transport=None,
@@ -97,32 +112,17 @@ def fetch_forecasts(
     Where ``requests`` has a column ``url``, its value is the service address for that request.
     """
     transport = transport or HttpTransport()
-    _ship_by_value(type(transport).__module__)
+    ship_by_value(type(transport).__module__)
 
     def call_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import time as _time
-
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
-                params = request_params(row.lat, row.lng, row.timezone, int(row.forecast_days))
-                status = body = error = None
-                tries = 0
-                for tries in range(1, attempts + 1):
-                    status, body, error = transport.get(getattr(row, "url", None) or url, params, timeout_s)
-                    if not _retryable(status) or tries == attempts:
-                        break
-                    _time.sleep(backoff_s * (2 ** (tries - 1)))
-                out.append(
-                    {
-                        "location_id": row.location_id,
-                        "fetched_at": row.fetched_at,
-                        "http_status": status,
-                        "attempts": tries,
-                        "body": body,
-                        "error": error if status != 200 else None,
-                    }
+                found = answer(
+                    transport, row.lat, row.lng, row.timezone, row.forecast_days,
+                    getattr(row, "url", None) or url, attempts, timeout_s, backoff_s,
                 )
+                out.append({"location_id": row.location_id, "fetched_at": row.fetched_at, **found})
             frame = pd.DataFrame(out, columns=["location_id", "fetched_at", "http_status", "attempts", "body", "error"])
             frame["http_status"] = frame["http_status"].astype("Int32")
             frame["attempts"] = frame["attempts"].astype("Int32")

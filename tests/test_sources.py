@@ -13,9 +13,10 @@ from skyrisk.plans.publish import staging_view_sql
 from skyrisk.schemas import RAW_LOCATIONS
 from skyrisk.sources import tables
 from skyrisk.sources.forecast_service import fetch_forecasts
+from skyrisk.sources.forecast_source import forecast_source
 from skyrisk.sources.versions import read_version
 from tests.builders import location, locations_df, task, tasks_df, utc
-from tests.conftest import sf_dir
+from tests.conftest import sf_dir, spark_rows
 
 
 def test_schema_check_reports_missing_extra_and_type(spark):
@@ -117,6 +118,22 @@ def test_fetch_retries_and_keeps_failures(spark):
     assert got["D"] == (400, 1, '{"error": true}', "HTTP 400")
 
 
+def test_the_service_is_a_data_source(spark, scratch_dir):
+    path, at = os.path.join(scratch_dir, "requests"), utc("2026-10-24 06:00:00")
+    requests = spark.createDataFrame(
+        [(k, 1.0, 2.0, f"Zone/{k}", 16, at) for k in "ABCD"],
+        "location_id string, lat double, lng double, timezone string, forecast_days int, fetched_at timestamp",
+    )
+    requests.repartition(3, "location_id").write.parquet(path)
+    spark.dataSource.register(forecast_source(ScriptedTransport(), "scripted_forecasts"))
+    read = spark.read.format("scripted_forecasts").option("backoff_s", 0)
+    got = spark_rows(read.load(path))
+    assert sorted(got) == sorted(spark_rows(fetch_forecasts(requests, ScriptedTransport(), backoff_s=0.0)))
+    assert {r[0]: (r[1], r[3]) for r in got} == {"A": (at, 1), "B": (at, 3), "C": (at, 3), "D": (at, 1)}
+    requests.limit(0).write.parquet(f"{path}-none")
+    assert read.load(f"{path}-none").count() == 0
+
+
 def test_forecast_requests_need_zone_coordinates_and_upcoming_work(spark):
     locs = locations_df(spark, [location("L1"), location("L2", tz="Mars/X"), location("L3", lat=None, lng=None), location("L4")])
     upcoming = tasks_df(spark, [task("T1", location_id=l) for l in ("L1", "L2", "L3", "NOPE")])
