@@ -51,7 +51,7 @@ def task_periods(changes: DataFrame, tasks: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("valid_from"), F.lit(None).cast("bigint").alias("change_id"), F.lit(True).alias("start"),
     )
     known = timed.unionByName(starts).withColumns({"known": F.first("start").over(in_order), "next": F.lead("valid_from").over(in_order)})
-    counted = known.filter(F.col("known") & ~F.col("next").eqNullSafe(F.col("valid_from")))
+    counted = known.filter(F.col("known") & (F.col("start") | ~F.col("next").eqNullSafe(F.col("valid_from"))))
     value = F.struct("state", "scheduled_at")
     altered = counted.withColumn("before", F.lag(value).over(in_order)).filter(~value.eqNullSafe(F.col("before")))
     return altered.select(

@@ -121,7 +121,7 @@ def _hazard_cte(source: str, name: str, keys: str = "location_id, forecast_date"
         FROM {source}))"""
 
 
-def _mart_ctes(as_of: str, suffix: str = "") -> str:
+def _mart_ctes(as_of: str, suffix: str = "", tasks: str = "stg_tasks") -> str:
     s = suffix
     return f"""{_latest_cte(as_of, 'latest' + s)},
 {_hazard_cte('latest' + s, 'hazard' + s)},
@@ -130,7 +130,7 @@ placed{s} AS (
          CAST(timezone(l.timezone, t.scheduled_at) AS DATE) AS scheduled_local_date,
          CASE WHEN t.category IN {OUTDOOR} THEN 'outdoor' WHEN t.category IN {INDOOR} THEN 'indoor' ELSE 'mixed' END AS exposure,
          CASE WHEN t.category IN {OUTDOOR} THEN 100 WHEN t.category IN {INDOOR} THEN 0 ELSE 50 END AS sensitivity
-  FROM stg_tasks t LEFT JOIN stg_locations l ON l.location_id = t.location_id),
+  FROM {tasks} t LEFT JOIN stg_locations l ON l.location_id = t.location_id),
 weathered{s} AS (
   SELECT p.*, h.precipitation_mm, h.wind_max_kmh, h.temp_max_c, h.temp_min_c, h.hazard,
     CASE WHEN NOT coalesce(p.state = 'assigned' AND p.scheduled_at > {as_of}, false) THEN 'not_upcoming'
@@ -520,6 +520,126 @@ FROM (
   WHERE b.state = 'assigned' AND b.next_state IN ('completed', 'cancelled', 'assigned'))
 WHERE points IS NOT NULL GROUP BY exposure, variable, points"""
 
+TASK_HISTORY_SQL = _with(
+    STAGING_CTES,
+    _HISTORY,
+    """
+standing AS (
+  SELECT task_id, 'open' AS state, NULL AS scheduled_at, NULL AS valid_from FROM stg_tasks
+  UNION ALL
+  SELECT task_id, state, scheduled_at, changed_at FROM history
+  WHERE next_at IS DISTINCT FROM changed_at AND task_id IN (SELECT task_id FROM stg_tasks)),
+compared AS (
+  SELECT *, lag(state) OVER w AS state_before, lag(scheduled_at) OVER w AS scheduled_before
+  FROM standing WINDOW w AS (PARTITION BY task_id ORDER BY valid_from NULLS FIRST))""",
+) + """SELECT task_id, CAST(row_number() OVER w AS INTEGER) AS period, state, scheduled_at, valid_from, lead(valid_from) OVER w AS valid_to
+FROM compared
+WHERE valid_from IS NULL OR state IS DISTINCT FROM state_before OR scheduled_at IS DISTINCT FROM scheduled_before
+WINDOW w AS (PARTITION BY task_id ORDER BY valid_from NULLS FIRST)"""
+
+SCORE_BOOKINGS_WHEN_MADE_SQL = _with(
+    STAGING_CTES,
+    FORECAST_CTES,
+    _HISTORY,
+    f"""
+booked AS (
+  SELECT b.change_id, b.task_id, b.changed_at AS booked_at, b.scheduled_at, b.next_state, l.location_id, l.timezone,
+         CAST(timezone(l.timezone, b.scheduled_at) AS DATE) AS work_date,
+         CASE WHEN t.category IN {OUTDOOR} THEN 100 WHEN t.category IN {INDOOR} THEN 0 ELSE 50 END AS sensitivity
+  FROM history b JOIN stg_tasks t ON t.task_id = b.task_id LEFT JOIN stg_locations l ON l.location_id = t.location_id
+  WHERE b.state = 'assigned' AND b.scheduled_at IS NOT NULL),
+known AS (
+  SELECT b.change_id, p.* FROM booked b
+  JOIN parsed p ON p.location_id = b.location_id AND p.forecast_date = b.work_date AND p.fetched_at <= b.booked_at
+  QUALIFY row_number() OVER (PARTITION BY b.change_id ORDER BY p.fetched_at DESC, p.response_id DESC) = 1)""",
+    _hazard_cte("known", "hazard", "change_id, fetched_at"),
+) + """SELECT change_id, task_id, booked_at, scheduled_at, fetched_at AS forecast_fetched_at,
+  CASE WHEN scheduled_at <= booked_at THEN 'not_upcoming' WHEN sensitivity = 0 THEN 'not_sensitive'
+       WHEN timezone IS NULL THEN 'unknown_location' WHEN hazard IS NULL THEN 'no_forecast' ELSE 'scored' END AS risk_status,
+  CAST(CASE risk_status WHEN 'not_sensitive' THEN 0 WHEN 'scored' THEN hazard * sensitivity // 100 END AS INTEGER) AS weather_risk_score,
+  CASE WHEN weather_risk_score IS NULL THEN 'unknown' WHEN weather_risk_score >= 60 THEN 'high'
+       WHEN weather_risk_score >= 30 THEN 'medium' ELSE 'low' END AS weather_risk_label,
+  CASE WHEN next_state IN ('completed', 'cancelled') THEN next_state WHEN next_state = 'assigned' THEN 'moved' ELSE 'other' END AS outcome
+FROM booked LEFT JOIN hazard USING (change_id)"""
+
+_DISTANCES = """
+usable AS (
+  SELECT location_id, radians(lat) AS lat, radians(lng) AS lng FROM stg_locations
+  WHERE NOT isnan(lat) AND NOT isnan(lng) AND abs(lat) <= 90 AND abs(lng) <= 180),
+distances AS (
+  SELECT a.location_id AS a, b.location_id AS b,
+         2 * 6371 * asin(least(1, sqrt(sin((a.lat - b.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((a.lng - b.lng) / 2) ** 2))) AS km
+  FROM usable a JOIN usable b ON a.location_id <> b.location_id)"""
+
+HAZARD_AREAS_SQL = (
+    _with(STAGING_CTES, FORECAST_CTES, _mart_ctes(AS_OF), _DISTANCES).replace("WITH ", "WITH RECURSIVE ", 1)
+    + f""", days AS ({RISK_BY_LOCATION_DAY_SQL.removeprefix(_MART)}),
+members AS (SELECT forecast_date, location_id, hazard FROM hazard WHERE hazard >= 60),
+neighbours AS (
+  SELECT m.forecast_date, a, b FROM distances JOIN members m ON m.location_id = a
+  JOIN members n ON n.location_id = b AND n.forecast_date = m.forecast_date WHERE km <= 25),
+reached AS (
+  SELECT forecast_date, location_id, location_id AS other FROM members
+  UNION
+  SELECT r.forecast_date, r.location_id, n.b FROM reached r JOIN neighbours n ON n.forecast_date = r.forecast_date AND n.a = r.other),
+areas AS (SELECT forecast_date, location_id, min(other) AS area_id FROM reached GROUP BY ALL)
+SELECT forecast_date, area_id, count(*) AS locations, max(hazard) AS max_hazard,
+       CAST(coalesce(sum(high), 0) AS BIGINT) AS high_risk_tasks, coalesce(sum(budget_high), 0) AS budget_high
+FROM areas JOIN members USING (forecast_date, location_id)
+LEFT JOIN days ON days.location_id = areas.location_id AND scheduled_local_date = forecast_date GROUP BY ALL"""
+)
+
+SCORE_FROM_NEARBY_FORECASTS_SQL = _with(STAGING_CTES, FORECAST_CTES, _mart_ctes(AS_OF), _DISTANCES) + """, donors AS (
+  SELECT m.task_id, d.b, d.km, h.hazard FROM mart m JOIN distances d ON d.a = m.location_id AND d.km <= 50
+  JOIN hazard h ON h.location_id = d.b AND h.forecast_date = m.scheduled_local_date AND h.hazard IS NOT NULL
+  WHERE m.risk_status = 'no_forecast' QUALIFY row_number() OVER (PARTITION BY m.task_id ORDER BY round(d.km, 6), d.b) = 1)
+SELECT task_id, location_id, scheduled_local_date, b AS donor_location_id, km AS distance_km,
+  CAST(hazard * sensitivity // 100 AS INTEGER) AS weather_risk_score,
+  CASE WHEN hazard IS NULL THEN 'unknown' WHEN hazard * sensitivity // 100 >= 60 THEN 'high'
+       WHEN hazard * sensitivity // 100 >= 30 THEN 'medium' ELSE 'low' END AS weather_risk_label
+FROM mart LEFT JOIN donors USING (task_id) WHERE risk_status = 'no_forecast'"""
+
+_CHANGES_UNTIL = "TIMESTAMPTZ '2026-10-28 06:00:00+00'"
+STREAM_TASK_CHANGES_TO_MART_SQL = _with(
+    STAGING_CTES,
+    FORECAST_CTES,
+    _HISTORY,
+    f"""
+changed_tasks AS (
+  SELECT t.* REPLACE (CASE WHEN c.task_id IS NULL THEN t.state ELSE c.state END AS state,
+                      CASE WHEN c.task_id IS NULL THEN t.scheduled_at ELSE c.scheduled_at END AS scheduled_at)
+  FROM stg_tasks t LEFT JOIN history c
+    ON c.task_id = t.task_id AND c.changed_at <= {_CHANGES_UNTIL} AND (c.next_at IS NULL OR c.next_at > {_CHANGES_UNTIL}))""",
+    _mart_ctes(_CHANGES_UNTIL, tasks="changed_tasks"),
+) + "SELECT * FROM mart"
+
+STREAM_STALE_FORECAST_ALERTS_SQL = _with(
+    STAGING_CTES,
+    FORECAST_CTES,
+    """
+landings AS (
+  SELECT location_id, landed_at, max(max(fetched_at)) OVER w AS newest, newest + INTERVAL 30 HOUR AS stale_from,
+         lag(landed_at) OVER w IS NULL AS is_first, lead(landed_at) OVER w AS next_at
+  FROM cls WHERE reason IS NULL GROUP BY location_id, landed_at WINDOW w AS (PARTITION BY location_id ORDER BY landed_at))""",
+) + """SELECT location_id, greatest(landed_at, stale_from) AS opened_at,
+  (SELECT min(n.landed_at) FROM landings n
+   WHERE n.location_id = l.location_id AND n.landed_at > l.landed_at AND n.stale_from >= n.landed_at) AS closed_at,
+  newest AS last_fetched_at
+FROM landings l
+WHERE stale_from < coalesce(next_at, (SELECT max(landed_at) FROM resp)) AND (is_first OR stale_from >= landed_at)"""
+
+_DAYS = range(18, 26)
+PUBLISH_MART_VERSIONS_SQL = (
+    _with(STAGING_CTES, FORECAST_CTES, *[_mart_ctes(f"TIMESTAMPTZ '2026-10-{day} 06:00:00+00'", f"_{day}") for day in _DAYS])
+    + "SELECT CAST(row_number() OVER w AS INTEGER) AS version, *, CAST(nullif(row_number() OVER w - 1, 0) AS INTEGER) AS visible_version, "
+    "coalesce(lag(tasks) OVER w, 0) AS visible_tasks FROM ("
+    + " UNION ALL ".join(
+        f"SELECT scored_as_of, count(*) AS tasks, {_LABEL_COUNTS} FROM mart_{day} GROUP BY scored_as_of"
+        for day in _DAYS
+    )
+    + ") WINDOW w AS (ORDER BY scored_as_of)"
+)
+
 _OBJECTS = ("raw_tasks", "raw_locations", "stg_tasks", "stg_locations")
 _REPORTS = {
     "risk_status_summary": RISK_STATUS_SUMMARY_SQL,

@@ -54,12 +54,13 @@ def test_periods_have_no_gaps_and_merge_equal_values(spark):
         (7, "T2", day(10), "open", None),  # as it was
         (8, "T3", day(10), None, None),
     ])
-    got = sorted(tuple(r) for r in task_periods(changes, tasks_df(spark, [task("T1"), task("T2"), task("T3")])).withColumns(
+    got = sorted(tuple(r) for r in task_periods(changes, tasks_df(spark, [task(f"T{i}") for i in (1, 2, 3, 4)])).withColumns(
         {c: F.date_format(F.to_utc_timestamp(c, "America/Los_Angeles"), "dd") for c in ("scheduled_at", "valid_from", "valid_to")}).collect())
     assert got == [
         ("T1", 1, "open", None, None, "10"), ("T1", 2, "assigned", "20", "10", "12"), ("T1", 3, "done", None, "12", None),
         ("T2", 1, "open", None, None, None),
         ("T3", 1, "open", None, None, "10"), ("T3", 2, None, None, "10", None),
+        ("T4", 1, "open", None, None, None),  # without changes
     ]
 
 
