@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyrisk.functions.time import utc_date
 from skyrisk.sources.tables import write_partitions
-from skyrisk.sources.versions import read_version, versions
+from skyrisk.sources.versions import read_version, replace_all, versions
 
 #: A sketch has 2 ** PRECISION registers of a byte each; counts are then within about 1 %.
 PRECISION = 14
@@ -25,6 +25,11 @@ def daily_sketches(changes: DataFrame) -> DataFrame:
     return dated.groupBy(utc_date("changed_at").alias("day")).agg(F.hll_sketch_agg(F.xxhash64("task_id"), PRECISION).alias("tasks"))
 
 
+def build_daily_activity(changes: DataFrame, path: str) -> DataFrame:
+    """Store the daily summaries of ``changes`` at ``path`` in place of any that are there; return them."""
+    return replace_all(daily_sketches(changes), path, by="day")
+
+
 def add_daily_activity(changes: DataFrame, path: str) -> DataFrame:
     """Merge changes into the daily summaries at ``path``; return all of them.
 

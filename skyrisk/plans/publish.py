@@ -213,8 +213,11 @@ def task_history(spark: SparkSession, root: str, target: str | None = None) -> D
 
 
 def active_tasks_rolling(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Tasks changed per day, week and four weeks, counted from daily summaries that this job stores."""
-    daily = activity.add_daily_activity(tables.read_table(spark, root, "task_state_changes"), target or output_path(spark, "daily_activity"))
+    """Tasks changed per day, week and four weeks, counted from daily summaries that this job builds anew.
+
+    ``activity.add_daily_activity`` adds later changes to the stored summaries.
+    """
+    daily = activity.build_daily_activity(tables.read_table(spark, root, "task_state_changes"), target or output_path(spark, "daily_activity"))
     return activity.rolling_activity(daily)
 
 

@@ -10,12 +10,14 @@ from skyrisk.functions.time import instant_lit
 from skyrisk.operators import activity, blending
 from skyrisk.operators.bookings import latest_observations
 from skyrisk.operators.forecasts import latest_forecasts
+from skyrisk.plans import publish
 from skyrisk.plans.inputs import Inputs
 from skyrisk.schemas import WEATHER_COLUMNS
 from skyrisk.sources.tables import materialize, read_table
 from tests.builders import utc
 from tests.conftest import sf_dir
 from tests.test_changes import changes_df
+from tests.test_incremental import as_set
 
 
 def counted(daily):
@@ -38,6 +40,15 @@ def test_counts_of_days_weeks_and_four_weeks(spark, scratch_dir):
     assert max(off) <= 0.15 and sorted(off)[int(0.95 * len(off))] <= 0.05
 
 
+def test_summaries_of_another_folder_are_replaced(spark, scratch_dir):
+    target = f"{scratch_dir}/daily"
+    small = as_set(publish.active_tasks_rolling(spark, sf_dir("0.001"), target))
+    assert as_set(publish.active_tasks_rolling(spark, sf_dir("0.01"), target)) != small
+    assert as_set(publish.active_tasks_rolling(spark, sf_dir("0.001"), target)) == small
+    later = changes_df(spark, [(10**9, "new", "2027-03-01 09:00:00", "assigned", None)])
+    assert counted(activity.add_daily_activity(later, target))[date(2027, 3, 1)] == (1, 1, 1)
+
+
 def test_changes_that_arrive_late_or_twice_merge_into_their_day(spark, scratch_dir):
     day = "2026-10-{:02d} 09:00:00".format
     first = changes_df(spark, [(1, "T1", day(1), "assigned", None), (2, "T2", day(1), None, None), (3, "T1", None, "done", None)])
