@@ -50,7 +50,7 @@ def token_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shared_passages(spark: SparkSession, root: str) -> DataFrame:
-    """Each span that an earlier document has already, with the documents that keep it."""
+    """Each span that an earlier document has already, with the earlier documents that have it."""
     return repeated_passages.repeated_spans(documents(spark, root, "doc_id", "text"))
 
 
