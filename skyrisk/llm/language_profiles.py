@@ -21,6 +21,10 @@ from skyrisk.llm.common import text_function
 #: Numbers of every kind, such as superscripts, fractions and Roman numerals, are word characters but no letters.
 NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
 NOT_LETTER = re.compile(rf"[\W_{NUMBERS}]+")
+#: Nearly all of them, found much faster; ``IS_NUMBER`` tells by code point whether any are left.
+MOSTLY_NOT_LETTER = re.compile(r"[\W\d_]+")
+IS_NUMBER = np.zeros(sys.maxunicode + 1, bool)
+IS_NUMBER[[ord(c) for c in NUMBERS]] = True
 LONGEST = 3
 BITS = 21  # of a code point; three fit a 64-bit integer
 
@@ -31,7 +35,9 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     Letters are lower-cased; whatever lies between words becomes one blank, which also
     marks word starts and ends. N-grams of blanks alone are left out.
     """
-    plain = NOT_LETTER.sub(" ", text.lower()).strip()
+    plain = MOSTLY_NOT_LETTER.sub(" ", text.lower()).strip()
+    if not plain.isascii() and IS_NUMBER[np.frombuffer(plain.encode("utf-32-le", "replace"), "<u4")].any():
+        plain = NOT_LETTER.sub(" ", plain).strip()
     if not plain:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     codes = np.frombuffer(f" {plain} ".encode("utf-32-le", "replace"), "<u4").astype(np.int64)
