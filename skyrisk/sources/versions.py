@@ -84,7 +84,7 @@ def store_rows(df: DataFrame, path: str, by: str | None = None) -> str:
     """Store rows as a new data folder that no version names yet; return the folder's id."""
     write = uuid.uuid4().hex
     writer = df.write.partitionBy(by) if by else df.write
-    writer.parquet(f"{path.rstrip('/')}/data/write=w{write}")
+    writer.option("compression", "zstd").parquet(f"{path.rstrip('/')}/data/write=w{write}")
     return f"w{write}"
 
 

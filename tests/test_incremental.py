@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -13,6 +14,7 @@ from skyrisk.plans import jobs, publish
 from skyrisk.plans.merge import merge_raw_batch, merge_task_batch, read_task_table
 from skyrisk.schemas import MART_COLUMNS, TASK_COLUMNS
 from skyrisk.sources import versions as table_versions
+from skyrisk.sources.tables import materialize
 from skyrisk.sources.versions import read_version, versions
 from skyrisk.streaming.landing import read_quarantine, stream_fetch_outcomes_hourly, stream_forecast_landing
 from skyrisk.streaming.refresh import refresh_risk_stream
@@ -135,6 +137,8 @@ def test_refresh_stream_equals_full_rebuild(spark, scratch_dir):
     final = refresh_risk_stream(spark, landing, raw_tasks, locations, *paths[1:])
     full = jobs.build_mart(jobs.Inputs(spark, root()))
     assert as_set(final, MART_COLUMNS) == as_set(full, MART_COLUMNS)
+    # Tasks without a place or a work date were stored once and by no later batch.
+    assert len(glob.glob(f"{paths[1]}/data/*/location_bucket=-1")) == 1
     later = "2026-10-26 00:00:00"
     again = refresh_risk_stream(spark, landing, raw_tasks, locations, *paths[1:], as_of=later)
     assert as_set(again, MART_COLUMNS) == as_set(jobs.build_mart(jobs.Inputs(spark, root()), later), MART_COLUMNS)
@@ -195,3 +199,9 @@ def test_refresh_that_dies_while_writing_loses_no_rows(spark, scratch_dir, monke
     assert read_version(spark, paths[0]).count() == stg_tasks(raw_tasks).count()
     final = refresh_risk_stream(spark, landing, raw_tasks, locations, *paths)
     assert as_set(final, MART_COLUMNS) == as_set(jobs.build_mart(jobs.Inputs(spark, root())), MART_COLUMNS)
+
+
+def test_small_stored_results_are_broadcast(spark, capsys):
+    few = materialize(spark.range(10_000_000).filter("id % 1000000 = 0"))
+    spark.range(10**10).join(few, "id").explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
