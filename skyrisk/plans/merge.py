@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from skyrisk.operators.dedup import TASK_VERSION_ORDER, latest_per_key, stg_tasks
 from skyrisk.schemas import TASK_COLUMNS
-from skyrisk.sources.tables import materialize
 from skyrisk.sources.versions import read_version, replace_all, replace_parts
 
 TASK_BUCKETS = 64
@@ -32,17 +31,23 @@ def read_task_table(spark: SparkSession, path: str) -> DataFrame:
     return read_version(spark, path)
 
 
+def upserted(stored: DataFrame, batch: DataFrame, buckets: int = TASK_BUCKETS) -> DataFrame:
+    """``stored`` rows of the table with the raw rows of ``batch`` merged in, clustered by bucket.
+
+    One shuffle by bucket serves both the deduplication and the write. Only the newest
+    version of each task in the batch takes part, so a task with very many stays cheap.
+    """
+    incoming = stg_tasks(batch).withColumn("bucket", task_bucket(F.col("task_id"), buckets))
+    return latest_per_key(stored.unionByName(incoming).repartition("bucket"), ["bucket", "task_id"], TASK_VERSION_ORDER)
+
+
 def merge_raw_batch(spark: SparkSession, batch: DataFrame, path: str, buckets: int = TASK_BUCKETS) -> None:
     """Upsert raw task rows into the bucketed table at ``path``."""
-    incoming = stg_tasks(batch).withColumn("bucket", task_bucket(F.col("task_id"), buckets))
-    incoming = materialize(incoming)
     # At most ``buckets`` small integers reach the driver; they name the partitions to read.
-    touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
-    if not touched:
-        return
-    stored = read_version(spark, path, only={"bucket": touched})
-    merged = latest_per_key(stored.unionByName(incoming), ["task_id"], TASK_VERSION_ORDER)
-    replace_parts(merged.hint("rebalance", "bucket"), path, "bucket")
+    named = batch.filter(F.col("task_id").isNotNull())
+    touched = sorted(r[0] for r in named.select(task_bucket(F.col("task_id"), buckets)).distinct().collect())
+    if touched:
+        replace_parts(upserted(read_version(spark, path, only={"bucket": touched}), batch, buckets), path, "bucket")
 
 
 def merge_task_batch(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyrisk.functions.time import instant_lit
 from skyrisk.operators.dedup import stg_tasks
 from skyrisk.plans import jobs, publish
-from skyrisk.plans.merge import merge_raw_batch, merge_task_batch, read_task_table
+from skyrisk.plans.merge import merge_raw_batch, merge_task_batch, read_task_table, task_bucket, upserted
 from skyrisk.schemas import MART_COLUMNS, TASK_COLUMNS
 from skyrisk.sources import versions as table_versions
 from skyrisk.sources.tables import materialize
@@ -205,3 +205,12 @@ def test_small_stored_results_are_broadcast(spark, capsys):
     few = materialize(spark.range(10_000_000).filter("id % 1000000 = 0"))
     spark.range(10**10).join(few, "id").explain()
     assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
+def test_a_batch_of_tasks_moves_stored_rows_once(spark, capsys):
+    raw = spark.read.parquet(f"{root()}/raw_tasks.parquet").select(*TASK_COLUMNS)
+    stored = stg_tasks(raw.filter("budget < 100")).withColumn("bucket", task_bucket(F.col("task_id"))).localCheckpoint()
+    merged = upserted(stored, raw, 64)
+    merged.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2  # the batch by task, then all rows by bucket
+    assert as_set(merged, TASK_COLUMNS) == as_set(stg_tasks(raw), TASK_COLUMNS)
