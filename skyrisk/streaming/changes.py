@@ -9,7 +9,7 @@ either the old rows or its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyrisk.functions.risk import DEFAULT_MODEL, RiskModel
@@ -49,26 +49,30 @@ def stream_task_changes(
     latest = materialize(inputs.latest(as_of))
     locations = materialize(inputs.locations)
 
-    def store(rows: DataFrame, write) -> None:
-        write(rows.withColumn("bucket", task_bucket(F.col("task_id"), buckets)).hint("rebalance", "bucket"), mart_path, by="bucket")
+    def in_buckets(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", task_bucket(F.col("task_id"), buckets)).hint("rebalance", "bucket")
 
     if not _scored_for(spark, mart_path, as_of):
         unchanged = {"changed_at": F.lit(None).cast("timestamp"), "change_id": F.lit(None).cast("bigint")}
-        store(score_tasks(inputs.tasks, locations, latest, as_of, model).withColumns(unchanged), replace_all)
+        replace_all(in_buckets(score_tasks(inputs.tasks, locations, latest, as_of, model).withColumns(unchanged)), mart_path, by="bucket")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         effective = batch.filter(F.col("task_id").isNotNull() & (F.col("changed_at") <= instant_lit(as_of)))
-        last = materialize(latest_per_key(effective, ["task_id"], LAST_CHANGE))
-        touched = {"bucket": sorted(r[0] for r in last.select(task_bucket(F.col("task_id"), buckets)).distinct().collect())}
+        bucket = task_bucket(F.col("task_id"), buckets)
+        touched = {"bucket": sorted(r[0] for r in effective.select(bucket).distinct().collect())}
         if not touched["bucket"]:
             return
-        stored = read_version(spark, mart_path, only=touched).drop("bucket")
-        change = last.select("task_id", F.struct("changed_at", "change_id", "state", "scheduled_at").alias("_new"))
+        last = latest_per_key(effective, ["task_id"], LAST_CHANGE)
+        change = last.select(bucket.alias("bucket"), "task_id", F.struct(*LAST_CHANGE, "state", "scheduled_at").alias("_new"))
+        # Tasks and changes meet in one shuffle by bucket; a stored task always has ``scored_as_of``.
+        together = read_version(spark, mart_path, only=touched).unionByName(change, allowMissingColumns=True).repartition("bucket")
+        told = together.withColumn("_new", F.max("_new").over(Window.partitionBy("bucket", "task_id"))).filter(F.col("scored_as_of").isNotNull())
         newer = F.col("changed_at").isNull() | (F.struct("_new.changed_at", "_new.change_id") > F.struct(*LAST_CHANGE))
-        changed = stored.join(change, "task_id").filter(newer)
-        changed = materialize(changed.withColumns({c: F.col(f"_new.{c}") for c in ("changed_at", "change_id", "state", "scheduled_at")}))
+        told = materialize(told.withColumn("_changes", F.col("_new").isNotNull() & newer))
+        changed = told.filter("_changes").withColumns({c: F.col(f"_new.{c}") for c in (*LAST_CHANGE, "state", "scheduled_at")})
         rescored = score_tasks(changed.select(*TASK_COLUMNS, *LAST_CHANGE), locations, latest, as_of, model, carry=LAST_CHANGE)
-        store(stored.join(changed.select("task_id"), "task_id", "left_anti").unionByName(rescored), replace_parts)
+        kept = told.filter(~F.col("_changes")).drop("_new", "_changes")
+        replace_parts(kept.unionByName(in_buckets(rescored)), mart_path, "bucket")
 
     stream = spark.readStream.schema(STATE_CHANGES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
     _run(stream.writeStream.foreachBatch(per_batch), checkpoint)
