@@ -130,3 +130,9 @@ def test_history_table_is_replaced(spark, scratch_dir):
     target = os.path.join(scratch_dir, "history")
     first = as_set(publish.task_history(spark, sf_dir("0.001"), target))
     assert as_set(publish.task_history(spark, sf_dir("0.001"), target)) == first
+
+
+def test_marts_of_several_cutoffs_equal_single_ones(spark):
+    i, cutoffs = Inputs(spark, sf_dir("0.001")), ["2026-10-19 06:00:00", "2026-10-24 06:00:00"]
+    for cutoff, mart in zip(cutoffs, jobs.marts_at(i, cutoffs)):
+        assert as_set(mart, MART_COLUMNS) == as_set(jobs.build_mart(i, cutoff), MART_COLUMNS)
